@@ -85,18 +85,17 @@ def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str
 
 def stage_days(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,
                days: list[dt.date]) -> None:
-    """Stage every day of ``days`` from one parse of the landing lines."""
+    """Stage every day of ``days`` from one parse of the landing lines.
+
+    The good rows of the whole range go to staging in one dynamic partition
+    overwrite: Spark writes them aside and swaps the days in only when the job
+    commits, so a failed load leaves staging as it was. Days of the range
+    without rows are emptied. Rejected lines are recorded once.
+    """
     days = sorted(set(days))
-    target = wh.table("staging", table)
-    scratch = T.clone_table(spark, target,
-                            f"{target}_{T.day_key(days[0])}_{T.day_key(days[-1])}")
-    try:
-        T.insert_select(spark, good_rows(lines, table)
-                        .where(F.col(T.PART).between(days[0], days[-1])), scratch)
-        record_rejects(spark, wh, lines, table)
-        T.replace_partitions(spark, spark.table(scratch), target, days, T.SORT_KEYS[table])
-    finally:
-        T.drop_table(spark, scratch)
+    rows = good_rows(lines, table).where(F.col(T.PART).between(days[0], days[-1]))
+    T.replace_partitions(spark, rows, wh.table("staging", table), days, T.SORT_KEYS[table])
+    record_rejects(spark, wh, lines, table)
 
 
 def promote_day(spark: SparkSession, wh: T.Warehouse, table: str, day: dt.date) -> None:
