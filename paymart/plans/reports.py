@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import activity, mart, operations, quality, rates, sketches
+from paymart.operators import activity, graph, mart, operations, quality, rates, sketches
 from paymart.sources import tables
 
 
@@ -178,3 +178,13 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency: senders holding at least 1% of its valid rows."""
     return sketches.approx_top_senders(tables.payments(spark, data_dir))
+
+
+def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the transfer graph: each account's smallest linked account."""
+    return graph.connected_components(tables.payments(spark, data_dir))
+
+
+def account_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of accounts over transfers weighted by distinct operations."""
+    return graph.pagerank(tables.payments(spark, data_dir))
