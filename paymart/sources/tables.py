@@ -45,3 +45,14 @@ def mart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduler's log of import and refresh runs."""
     return schemas.conform(read_table(spark, data_dir, "import_runs"), schemas.IMPORT_RUNS)
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` as a glob matching exactly that name.
+
+    The streaming file source takes a folder or a glob; a glob also accepts a
+    table stored as a single file (its last character is bracketed, which
+    matches only itself).
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
