@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import activity, graph, mart, operations, quality, rates, sketches
+from paymart.operators import activity, graph, mart, operations, quality, rates, risk, sketches
 from paymart.sources import tables
 
 
@@ -188,3 +188,9 @@ def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of accounts over transfers weighted by distinct operations."""
     return graph.pagerank(tables.payments(spark, data_dir))
+
+
+def blocked_transaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores of operations starting on or after the cutoff day, from a model
+    trained on earlier operations."""
+    return risk.blocked_scores(tables.payments(spark, data_dir))
