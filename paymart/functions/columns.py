@@ -16,8 +16,12 @@ def col(c) -> Column:
 
 
 def valid_accounts(sender="account_number_from", receiver="account_number_to") -> Column:
-    """The mart's account rule: sender and receiver both above zero; NULL fails."""
-    return F.coalesce((col(sender) > 0) & (col(receiver) > 0), F.lit(False))
+    """The mart's account rule: sender and receiver both above zero; NULL fails.
+
+    A plain comparison (NULL when an account is NULL), so a filter on it is pushed
+    to the Parquet scan; ``where`` and ``when`` both treat NULL as false.
+    """
+    return (col(sender) > 0) & (col(receiver) > 0)
 
 
 def day_of(ts="transaction_dt") -> Column:
@@ -31,8 +35,9 @@ def currency_key(code="currency_code") -> Column:
 
 
 def is_completed(status="status", completed: str = constants.COMPLETED_STATUS) -> Column:
-    """True only for the exact completed status; NULL and case variants are not."""
-    return F.coalesce(col(status) == F.lit(completed), F.lit(False))
+    """The exact completed status; case variants are not. NULL for a NULL status,
+    which ``where`` and ``when`` treat as false, and which keeps it pushable."""
+    return col(status) == F.lit(completed)
 
 
 def abs_amount(amount="amount") -> Column:

@@ -10,17 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from paymart.functions import columns as C
-from paymart.operators.mart import KEYS, valid_payments
+from paymart.operators.mart import KEYS, bounded_broadcast, valid_payments
 
 
-def approx_distinct_operations(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per group of valid rows: estimated distinct operations (relative std. error ``rsd``).
+def approx_distinct_operations(payments: DataFrame, rsd: float = 0.01,
+                               exact_below: int = 2000) -> DataFrame:
+    """Per group of valid rows: estimated distinct operations, within 5% of the truth.
 
-    The set of groups is exact; only the count inside each is estimated.
+    HyperLogLog++ with relative standard error ``rsd`` serves large groups. A
+    small group can lose an operation to a register collision, which is a large
+    relative error, so groups estimated below ``exact_below`` are recounted
+    exactly from their own rows only (a broadcast semi-join on their keys: at
+    most one key per day and currency). The set of groups is exact.
     """
-    return (valid_payments(payments).groupBy(*KEYS)
-            .agg(F.approx_count_distinct("operation_id", rsd).cast("double")
-                 .alias("approx_operations")))
+    valid = valid_payments(payments).select(*KEYS, "operation_id")
+    estimates = valid.groupBy(*KEYS).agg(
+        F.approx_count_distinct("operation_id", rsd).alias("estimate"))
+    small = bounded_broadcast(estimates.where(F.col("estimate") < exact_below).select(*KEYS),
+                              1_000_000)
+    on = [valid[k].eqNullSafe(small[k]) for k in KEYS]
+    exact = (valid.join(small, on, "left_semi").groupBy(*KEYS)
+             .agg(F.count_distinct("operation_id").alias("exact")))
+    on = [estimates[k].eqNullSafe(exact[k]) for k in KEYS]
+    return (estimates.join(exact, on, "left")
+            .select(*[estimates[k] for k in KEYS],
+                    F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
+                    .alias("approx_operations")))
 
 
 def approx_amount_quantiles(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -166,6 +166,8 @@ def rewrite_table(spark: SparkSession, rows: DataFrame, table: str, kind: str) -
     before = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     src.repartitionByRange(*keys).sortWithinPartitions(*keys).write.insertInto(
         table, overwrite=True)
+    if not before:
+        return
     after = {r[0] for r in src.select(T.PART).distinct().collect()}
     for spec in before:
         value = spec.split("=", 1)[1]

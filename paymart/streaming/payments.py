@@ -43,7 +43,7 @@ def payment_stream(spark: SparkSession, source: str, files_per_trigger: int | No
 def batch_state(batch: DataFrame, completed: str = constants.COMPLETED_STATUS) -> DataFrame:
     """One row per (day, currency, operation, sender, completed) of a batch's valid rows."""
     return (mart.valid_payments(batch)
-            .withColumn("completed", C.is_completed("status", completed))
+            .withColumn("completed", F.coalesce(C.is_completed("status", completed), F.lit(False)))
             .groupBy(*STATE_KEYS)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(C.abs_amount("amount")).alias("amount_abs_sum")))
