@@ -2,7 +2,7 @@
 
 The flow of one logical day D, for rates and for transactions independently:
 
-1. **stage**: clone the staging table to an empty scratch table, parse every
+1. **stage**: clone the staging table to an empty scratch table of this run, parse every
    routed landing line, fill scratch with the good rows of D (so read and parse
    failures happen before staging is touched), record the rejected lines with
    their file and line number, replace staging's partition D from scratch (an
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from paymart.functions import columns as C
 from paymart.operators import mart
 from paymart.plans import tables as T
-from paymart.session import unique_location
+from paymart.session import unique_location, unique_suffix
 from paymart.sources import landing
 from paymart.sources import tables as sources
 
@@ -72,7 +72,8 @@ def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str
               day: dt.date) -> None:
     """Replace staging's day ``day`` of ``table`` with the good landing rows of that day."""
     target = wh.table("staging", table)
-    scratch = T.clone_table(spark, target, f"{target}_{T.day_key(day)}")
+    scratch = f"{target}_{T.day_key(day)}_{unique_suffix()}"
+    spark.sql(f"CREATE TABLE {scratch} LIKE {target}")
     try:
         T.insert_select(spark, good_rows(lines, table).where(F.col(T.PART) == F.lit(day)),
                         scratch)

@@ -13,7 +13,9 @@ replaces only the days it carries. Neither can wipe other days.
 
 The mart is published behind a view: each refresh writes a complete new version
 table, checks its key, then repoints the view in one catalog operation, so
-readers see either the old or the new mart, never a partial one.
+readers see either the old or the new mart, never a partial one. Earlier
+versions stay in place (readers of an old version are never cut off); retiring
+them is a separate, deliberate step for the operator (see :func:`mart_versions`).
 """
 
 from __future__ import annotations
@@ -249,15 +251,19 @@ def publish_mart(spark: SparkSession, wh: Warehouse, mart: DataFrame,
     except Exception:
         drop_table(spark, version)
         raise
-    previous = current_mart_version(spark, wh)
     spark.sql(f"""CREATE OR REPLACE VIEW {mart_view(wh)}
                   TBLPROPERTIES ('version' = '{version}')
                   AS SELECT {', '.join(MART_COLUMNS)} FROM {version}""")
-    if previous and previous != version:
-        drop_table(spark, previous)
     return version
 
 
+def mart_versions(spark: SparkSession, wh: Warehouse) -> list[str]:
+    """Every stored mart version table; the view reads one of them."""
+    prefix = f"{GLOBAL_METRICS}_v"
+    return sorted(f"{wh.core}.{t.name}" for t in spark.catalog.listTables(wh.core)
+                  if t.name.startswith(prefix))
+
+
 def read_mart(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The published mart in its declared column order."""
     return spark.table(mart_view(wh))

@@ -129,7 +129,9 @@ def _text(i: int, limit: int) -> Column:
 
 
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:
-    """Considered transaction lines with typed payment columns and a ``good`` flag.
+    """Considered transaction lines with typed payment columns, a ``good`` flag and,
+    for a bad line, the ``reason``: the first failing rule (field count, then the
+    fields in order).
 
     Fields bind by position in payments column order; exactly nine are required.
     Accounts and amount: optional minus and digits fitting 64 bits; currency:
@@ -142,10 +144,16 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     currency, ok_currency = _currency_code(3)
     amount, ok_amount = _integer(7)
     ts, ok_ts = _timestamp_millis(8)
-    good = ((F.size("fields") == 9) & ok_sender & ok_receiver & ok_currency & ok_amount & ok_ts)
+    reason = (F.when(F.size("fields") != 9, "field_count")
+              .when(~ok_sender, "account_number_from")
+              .when(~ok_receiver, "account_number_to")
+              .when(~ok_currency, "currency_code")
+              .when(~ok_amount, "amount")
+              .when(~ok_ts, "transaction_dt"))
     return considered_lines(lines, TRANSACTIONS).select(
         "file_name", "line_no", "line",
-        F.coalesce(good, F.lit(False)).alias("good"),
+        reason.isNull().alias("good"),
+        reason.alias("reason"),
         _text(0, limits["operation_id"]).alias("operation_id"),
         sender.alias("account_number_from"),
         receiver.alias("account_number_to"),
@@ -159,7 +167,8 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_currency_lines(lines: DataFrame) -> DataFrame:
-    """Considered rate lines with typed rate columns and a ``good`` flag.
+    """Considered rate lines with typed rate columns, a ``good`` flag and, for a bad
+    line, the ``reason`` (first failing rule).
 
     Exactly four fields in the explicit order currency_code, currency_code_with,
     date_update (``yyyy-MM-dd``), currency_with_div.
@@ -168,10 +177,15 @@ def parse_currency_lines(lines: DataFrame) -> DataFrame:
     code_with, ok_with = _integer(1)
     day, ok_day = _date_midnight(2)
     rate, ok_rate = _double(3)
-    good = (F.size("fields") == 4) & ok_code & ok_with & ok_day & ok_rate
+    reason = (F.when(F.size("fields") != 4, "field_count")
+              .when(~ok_code, "currency_code")
+              .when(~ok_with, "currency_code_with")
+              .when(~ok_day, "date_update")
+              .when(~ok_rate, "currency_with_div"))
     return considered_lines(lines, CURRENCIES).select(
         "file_name", "line_no", "line",
-        F.coalesce(good, F.lit(False)).alias("good"),
+        reason.isNull().alias("good"),
+        reason.alias("reason"),
         code.alias("currency_code"),
         code_with.alias("currency_code_with"),
         day.alias("date_update"),
@@ -204,6 +218,18 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return tx.unionByName(cur)
 
 
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Per target table and first failing rule: rejected lines and the files holding them."""
+    tx = parse_transaction_lines(lines).select(F.lit(TRANSACTIONS).alias("target_table"),
+                                               "reason", "file_name")
+    cur = parse_currency_lines(lines).select(F.lit(CURRENCIES).alias("target_table"),
+                                             "reason", "file_name")
+    return (tx.unionByName(cur).where(F.col("reason").isNotNull())
+            .groupBy("target_table", "reason")
+            .agg(F.count(F.lit(1)).alias("bad_lines"),
+                 F.count_distinct("file_name").alias("files")))
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per routed file: lines, good, bad and blank lines, and the days its good rows cover.
 

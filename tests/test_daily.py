@@ -141,3 +141,19 @@ def test_relayout_reads_back_the_input_sorted_by_day(spark, small_dir):
     for path in out.inputFiles()[:5]:
         rows = spark.read.parquet(path).select(*keys).collect()
         assert rows == sorted(rows, key=lambda r: tuple((v is not None, v) for v in r))
+
+
+def test_clone_keeps_layout_and_truncate_empties(spark, small_dir):
+    wh = T.Warehouse(spark, daily.unique_location(spark, "warehouse")).create(buckets=4)
+    source = wh.table("core", T.TRANSACTIONS)
+    daily.rewrite_table(spark, tables.payments(spark, small_dir).limit(50), source,
+                        T.TRANSACTIONS)
+    clone = T.clone_table(spark, source, f"{source}_copy")
+    assert spark.table(clone).isEmpty()
+    described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE EXTENDED {clone}").collect()}
+    assert described["Num Buckets"] == "4"
+    assert "part_date" in spark.sql(f"DESCRIBE EXTENDED {clone}").toPandas()["col_name"].tolist()
+    T.truncate_table(spark, source)
+    assert spark.table(source).isEmpty()
+    T.drop_table(spark, clone)
+    assert not spark.catalog.tableExists(clone)

@@ -120,3 +120,10 @@ def test_mart_plan_shape(spark, small_dir):
         .executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters" in plan
+
+
+def test_join_by_join_plan_is_ordered(spark, small_dir):
+    rows = mart.global_metrics_by_joins(tables.payments(spark, small_dir),
+                                        tables.fx_rates(spark, small_dir)).collect()
+    keys = [(r.date_update, r.currency_from) for r in rows]
+    assert keys == sorted(keys)
