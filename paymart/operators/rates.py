@@ -103,3 +103,32 @@ def rate_inverse_check(fx_rates: DataFrame,
     return (forward.join(backward, ["currency_code", "day"], "inner")
             .select("currency_code", "day", "forward", "backward",
                     (F.col("forward") * F.col("backward")).alias("product")))
+
+
+def rate_cross_check(fx_rates: DataFrame,
+                     target: int = constants.TARGET_CURRENCY) -> DataFrame:
+    """Per cross pair c -> d (neither the target) and day with a direct rate and both
+    legs through ``target``: the direct rate, the rate through the target, and
+    their ratio. A ratio far from 1 flags a stale or mistyped cross rate.
+
+    Each side is the largest non-NULL rate of its pair and day; the legs are
+    joined on the intermediate currency and day, sized by pairs x days.
+    """
+    dated = (fx_rates.where(F.col("currency_with_div").isNotNull()
+                            & F.col("date_update").isNotNull()
+                            & F.col("currency_code").isNotNull()
+                            & F.col("currency_code_with").isNotNull())
+             .withColumn("day", C.day_of("date_update")))
+    best = dated.groupBy(*PAIR, "day").agg(F.max("currency_with_div").alias("rate"))
+    direct = best.where((F.col("currency_code") != F.lit(target))
+                        & (F.col("currency_code_with") != F.lit(target))
+                        & (F.col("currency_code") != F.col("currency_code_with")))
+    into = best.where(F.col("currency_code_with") == F.lit(target)).select(
+        F.col("currency_code"), "day", F.col("rate").alias("leg_in"))
+    out = best.where(F.col("currency_code") == F.lit(target)).select(
+        F.col("currency_code_with"), "day", F.col("rate").alias("leg_out"))
+    return (direct.join(into, ["currency_code", "day"]).join(out, ["currency_code_with", "day"])
+            .select(*PAIR, "day", F.col("rate").alias("direct"),
+                    (F.col("leg_in") * F.col("leg_out")).alias("via_target"),
+                    F.try_divide(F.col("rate"), F.col("leg_in") * F.col("leg_out"))
+                    .alias("ratio")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from paymart.functions import columns as C
-from paymart.operators.mart import KEYS, bounded_broadcast, valid_payments
+from paymart.operators.mart import KEYS, valid_payments
 
 
 def approx_distinct_operations(payments: DataFrame, rsd: float = 0.01,
@@ -26,8 +26,8 @@ def approx_distinct_operations(payments: DataFrame, rsd: float = 0.01,
     valid = valid_payments(payments).select(*KEYS, "operation_id")
     estimates = valid.groupBy(*KEYS).agg(
         F.approx_count_distinct("operation_id", rsd).alias("estimate"))
-    small = bounded_broadcast(estimates.where(F.col("estimate") < exact_below).select(*KEYS),
-                              1_000_000)
+    # at most one key per day and 3-digit currency code: bounded by the calendar
+    small = F.broadcast(estimates.where(F.col("estimate") < exact_below).select(*KEYS))
     on = [valid[k].eqNullSafe(small[k]) for k in KEYS]
     exact = (valid.join(small, on, "left_semi").groupBy(*KEYS)
              .agg(F.count_distinct("operation_id").alias("exact")))

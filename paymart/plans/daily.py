@@ -69,19 +69,30 @@ def record_rejects(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table
 
 
 def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,
-              day: dt.date) -> None:
-    """Replace staging's day ``day`` of ``table`` with the good landing rows of that day."""
+              day: dt.date, swap_and_drop: bool = True) -> str:
+    """Replace staging's day ``day`` of ``table`` with the good landing rows of that day.
+
+    Returns the staging table. With ``swap_and_drop=False`` the job stops after
+    filling the scratch table and returns its name, leaving staging untouched
+    (for inspecting a load before it goes live).
+    """
     target = wh.table("staging", table)
     scratch = f"{target}_{T.day_key(day)}_{unique_suffix()}"
     spark.sql(f"CREATE TABLE {scratch} LIKE {target}")
+    keep = False
     try:
         T.insert_select(spark, good_rows(lines, table).where(F.col(T.PART) == F.lit(day)),
                         scratch)
         record_rejects(spark, wh, lines, table)
+        if not swap_and_drop:
+            keep = True
+            return scratch
         T.replace_partition(spark, T.read_partition(spark, scratch, day).drop(T.PART),
                             target, day, T.SORT_KEYS[table])
+        return target
     finally:
-        T.drop_table(spark, scratch)
+        if not keep:
+            T.drop_table(spark, scratch)
 
 
 def stage_days(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,

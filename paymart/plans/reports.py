@@ -194,3 +194,8 @@ def blocked_transaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores of operations starting on or after the cutoff day, from a model
     trained on earlier operations."""
     return risk.blocked_scores(tables.payments(spark, data_dir))
+
+
+def rate_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross rates compared with the product of their two legs through 420."""
+    return rates.rate_cross_check(tables.fx_rates(spark, data_dir))

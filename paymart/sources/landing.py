@@ -42,10 +42,10 @@ def read_landing_folder(spark: SparkSession, uri: str, glob: str | None = None)
     daily extracts, far below a task's memory. ``glob`` restricts file names
     (e.g. ``"*transactions*"``). Spark skips names starting with ``_`` or ``.``.
     """
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(uri).select(F.col("_metadata.file_name").alias("file_name"),
+    raw = reader.text(uri, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"),
                                   F.col("value"))
     body = F.when(F.col("value").endswith("\n"),
                   F.expr("substr(value, 1, length(value) - 1)")).otherwise(F.col("value"))

@@ -18,7 +18,9 @@ batch committed so far.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +59,18 @@ def _day_filter(days: list) -> F.Column:
     return cond
 
 
+def written_days(stored: DataFrame) -> list:
+    """Days present in a day-partitioned folder, read from its file listing (no job)."""
+    days = set()
+    for path in stored.inputFiles():
+        for part in path.split("/"):
+            if part.startswith("date_update="):
+                value = unquote(part.split("=", 1)[1])
+                days.add(None if value == "__HIVE_DEFAULT_PARTITION__"
+                         else dt.date.fromisoformat(value))
+    return sorted(days, key=lambda d: (d is None, d))
+
+
 def _replace_days(rows: DataFrame, path: str) -> None:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date_update").parquet(path))
@@ -81,8 +95,7 @@ class DailyMetricsSink:
         state = batch_state(batch)
         (state.write.mode("overwrite").partitionBy("date_update")
          .parquet(f"{self.state_path}/batch_id={epoch_id}"))
-        days = [r[0] for r in self.spark.read.parquet(f"{self.state_path}/batch_id={epoch_id}")
-                .select("date_update").distinct().collect()]
+        days = written_days(self.spark.read.parquet(f"{self.state_path}/batch_id={epoch_id}"))
         if not days:
             return
         stored = (self.spark.read.option("basePath", self.state_path)

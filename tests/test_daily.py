@@ -157,3 +157,12 @@ def test_clone_keeps_layout_and_truncate_empties(spark, small_dir):
     assert spark.table(source).isEmpty()
     T.drop_table(spark, clone)
     assert not spark.catalog.tableExists(clone)
+
+
+def test_stage_without_swap_keeps_scratch_only(spark, wh, small_dir):
+    lines = tables.landing_files(spark, small_dir)
+    scratch = daily.stage_day(spark, wh, lines, T.CURRENCIES, DAY, swap_and_drop=False)
+    assert spark.table(scratch).count() == expected_staged(spark, small_dir, T.CURRENCIES,
+                                                           DAY).count()
+    assert T.read_partition(spark, wh.table("staging", T.CURRENCIES), DAY).isEmpty()
+    T.drop_table(spark, scratch)

@@ -96,3 +96,20 @@ def test_delivery_day_of_names(spark):
     got = [r[0] for r in spark.createDataFrame(names, "file_name string")
            .select(landing.delivery_day()).collect()]
     assert got == [dt.date(2025, 3, 5), None, dt.date(2025, 3, 1), None]
+
+
+def test_read_landing_folder_numbers_lines_and_filters_names(spark, tmp_path):
+    # made-up delivered files for the test
+    (tmp_path / "transactions_20250410_a.csv").write_text("h\nx,1\n\ny\n")
+    (tmp_path / "currencies_history.csv").write_text("h\r\n410,420,2025-04-10,0.5\r\n")
+    (tmp_path / "notes.txt").write_text("n\n")
+    lines = landing.read_landing_folder(spark, str(tmp_path))
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == [("currencies_history.csv", 1, "h\r"),
+                   ("currencies_history.csv", 2, "410,420,2025-04-10,0.5\r"),
+                   ("notes.txt", 1, "n"),
+                   ("transactions_20250410_a.csv", 1, "h"), ("transactions_20250410_a.csv", 2, "x,1"),
+                   ("transactions_20250410_a.csv", 3, ""), ("transactions_20250410_a.csv", 4, "y")]
+    only = landing.read_landing_folder(spark, str(tmp_path), glob="*transactions*")
+    assert {r.file_name for r in only.collect()} == {"transactions_20250410_a.csv"}
+    assert [r.currency_with_div for r in landing.load_currencies(lines).collect()] == [0.5]
