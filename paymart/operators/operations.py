@@ -2,8 +2,9 @@
 
 An operation is the set of status rows sharing an operation_id. Per-operation
 results are single aggregations, so even an operation id repeated on a large
-share of the rows is reduced map-side before the shuffle. The one sequence
-report (status transitions) orders each operation's rows with a window.
+share of the rows is reduced map-side before the shuffle. The sequence report
+(status transitions) orders rows only within (operation, hour) buckets and
+stitches buckets together from per-bucket summaries.
 """
 
 from __future__ import annotations
@@ -64,23 +65,51 @@ def inconsistent_operations(payments: DataFrame) -> DataFrame:
                      | (F.col("currencies") > 1) | (F.col("amounts") > 1))
 
 
-def status_transitions(payments: DataFrame) -> DataFrame:
+def status_transitions(payments: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
     """How operations move between statuses: each pair of consecutive rows.
 
     Exact repeated rows count once. Rows are ordered by time, then status with
     NULL first; a NULL status is a value of its own.
+
+    No step holds a whole operation, so an operation id repeated on a large share
+    of the rows is still split over many tasks:
+
+    * rows equal in (operation, time, status) are collapsed with their count k;
+      whatever their order, they add k - 1 transitions status -> status;
+    * consecutive keys inside one (operation, hour) bucket pair up with a window
+      partitioned by (operation, bucket);
+    * each bucket's first and last key are summarised per (operation, bucket), and
+      a window over those summaries (one row per hour that has rows) pairs a
+      bucket's first key with the previous bucket's last key.
     """
     rows = (payments.where(F.col("operation_id").isNotNull()
                            & F.col("transaction_dt").isNotNull())
             .dropDuplicates())
-    w = Window.partitionBy("operation_id").orderBy(
-        F.col("transaction_dt").asc(), F.col("status").asc_nulls_first())
-    pairs = (rows.select("operation_id", F.col("status").alias("to_status"),
-                         F.lag("status").over(w).alias("from_status"),
-                         F.row_number().over(w).alias("n"))
-             .where(F.col("n") > 1))
+    keys = (rows.groupBy("operation_id", "transaction_dt", "status")
+            .agg(F.count(F.lit(1)).alias("k"))
+            .withColumn("bucket", F.floor(C.epoch_micros("transaction_dt") / F.lit(bucket_micros))))
+    order = [F.col("transaction_dt").asc(), F.col("status").asc_nulls_first()]
+    inner_w = Window.partitionBy("operation_id", "bucket").orderBy(*order)
+    inner = (keys.select("operation_id", F.col("status").alias("to_status"),
+                         F.lag("status").over(inner_w).alias("from_status"),
+                         F.row_number().over(inner_w).alias("n"))
+             .where(F.col("n") > 1)
+             .select("operation_id", "from_status", "to_status", F.lit(1).alias("times")))
+    repeats = (keys.where(F.col("k") > 1)
+               .select("operation_id", F.col("status").alias("from_status"),
+                       F.col("status").alias("to_status"), (F.col("k") - 1).alias("times")))
+    sort_key = F.struct("transaction_dt", F.col("status").isNotNull().alias("has"), "status")
+    edges = (keys.groupBy("operation_id", "bucket")
+             .agg(F.min(sort_key).alias("first"), F.max(sort_key).alias("last")))
+    outer_w = Window.partitionBy("operation_id").orderBy("bucket")
+    across = (edges.select("operation_id", F.col("first.status").alias("to_status"),
+                           F.lag("last").over(outer_w).alias("prev"))
+              .where(F.col("prev").isNotNull())
+              .select("operation_id", F.col("prev.status").alias("from_status"), "to_status",
+                      F.lit(1).alias("times")))
+    pairs = inner.unionByName(repeats).unionByName(across)
     return (pairs.groupBy("from_status", "to_status")
-            .agg(F.count(F.lit(1)).alias("transitions"),
+            .agg(F.sum("times").cast("bigint").alias("transitions"),
                  F.count_distinct("operation_id").alias("operations")))
 
 
