@@ -83,49 +83,69 @@ def considered_lines(lines: DataFrame, target: str) -> DataFrame:
             .withColumn("fields", F.split(F.col("clean"), ",", -1)))
 
 
-def _field(i: int) -> Column:
-    return F.nullif(F.get(F.col("fields"), i), F.lit(""))
+def _text(i: int, limit: int | None = None) -> Column:
+    """Field ``i`` (0-based) of the line, NULL when empty or missing."""
+    text = F.nullif(F.get(F.col("fields"), i), F.lit(""))
+    return F.substring(text, 1, limit) if limit else text
 
 
-def _integer(i: int) -> tuple[Column, Column]:
-    text = _field(i)
-    value = text.try_cast("bigint")
-    ok = text.isNull() | (text.rlike(INTEGER) & value.isNotNull())
-    return value, ok
+def _typed(parsed: DataFrame, specs: dict[str, tuple[int, str, str, Column | None]],
+           texts: dict[str, tuple[int, int]], expected_fields: int) -> DataFrame:
+    """Type the fields of ``parsed`` in three projections.
 
-
-def _currency_code(i: int) -> tuple[Column, Column]:
-    text = _field(i)
-    ok = text.isNull() | text.rlike(CURRENCY_CODE)
-    return F.when(ok, text).try_cast("decimal(3,0)"), ok
-
-
-def _timestamp_millis(i: int) -> tuple[Column, Column]:
-    """``yyyy-MM-dd HH:mm:ss[.f{1,6}]``, a valid time, cut (not rounded) to milliseconds."""
-    text = _field(i)
-    cut = F.regexp_replace(text, r"^(.{19}\.[0-9]{3})[0-9]+\z", "$1")
-    value = cut.try_cast("timestamp_ntz")
-    ok = text.isNull() | (text.rlike(TIMESTAMP_TEXT) & value.isNotNull())
-    return value, ok
-
-
-def _date_midnight(i: int) -> tuple[Column, Column]:
-    """Exactly ``yyyy-MM-dd``, a valid date, read as its midnight."""
-    text = _field(i)
-    day = text.try_cast("date")
-    ok = text.isNull() | (text.rlike(DATE_TEXT) & day.isNotNull())
-    return day.cast("timestamp_ntz"), ok
-
-
-def _double(i: int) -> tuple[Column, Column]:
-    text = _field(i)
-    value = text.try_cast("double")
-    ok = text.isNull() | (text.rlike(DECIMAL_TEXT) & value.isNotNull())
-    return value, ok
-
-
-def _text(i: int, limit: int) -> Column:
-    return F.substring(_field(i), 1, limit)
+    1. each field's text once; 2. its typed value and its pattern test, each
+    computed once; 3. the first failing rule as ``reason`` (NULL for a good
+    line) and ``good``. Keeping the stages apart lets Spark evaluate every cast
+    and regular expression once per line rather than once per use.
+    """
+    stage1 = parsed.select(
+        "file_name", "line_no", "line", F.size("fields").alias("_n"),
+        *[_text(i).alias(f"_t_{name}") for name, (i, _, _, _) in specs.items()],
+        *[_text(i, limit).alias(name) for name, (i, limit) in texts.items()])
+    stage2 = stage1.select(
+        "file_name", "line_no", "line", "_n", *texts,
+        *[(F.col(f"_t_{name}") if pre is None else pre(F.col(f"_t_{name}")))
+          .try_cast(dtype).alias(name) for name, (_, dtype, _, pre) in specs.items()],
+        *[F.col(f"_t_{name}").alias(f"_t_{name}") for name in specs],
+        *[F.col(f"_t_{name}").rlike(pattern).alias(f"_m_{name}")
+          for name, (_, _, pattern, _) in specs.items()])
+    reason = F.when(F.col("_n") != expected_fields, "field_count")
+    for name in specs:
+        ok = F.col(f"_t_{name}").isNull() | (F.col(f"_m_{name}") & F.col(name).isNotNull())
+        reason = reason.when(~ok, name)
+    stage3 = stage2.select("*", reason.alias("reason"))
+    # Emit each parsed line through a one-row generator: a later filter on ``good``
+    # then applies to the parsed values instead of being pushed below the parse,
+    # where it would re-split and re-check every line once per rule.
+    return (stage3.select(F.inline(F.array(F.struct(*stage3.columns))))
+            .withColumn("good", F.col("reason").isNull()))
+
+
+def _cut_to_millis(text: Column) -> Column:
+    return F.regexp_replace(text, r"^(.{19}\.[0-9]{3})[0-9]+\z", "$1")
+
+
+# Field rules of a transaction line: position, type, pattern, text rewrite before the cast.
+TRANSACTION_FIELDS = {
+    "account_number_from": (1, "bigint", INTEGER, None),
+    "account_number_to": (2, "bigint", INTEGER, None),
+    "currency_code": (3, "decimal(3,0)", CURRENCY_CODE, None),
+    "amount": (7, "bigint", INTEGER, None),
+    "transaction_dt": (8, "timestamp_ntz", TIMESTAMP_TEXT, _cut_to_millis),
+}
+TRANSACTION_TEXTS = {
+    "operation_id": (0, constants.TEXT_LENGTHS["operation_id"]),
+    "country": (4, constants.TEXT_LENGTHS["country"]),
+    "status": (5, constants.TEXT_LENGTHS["status"]),
+    "transaction_type": (6, constants.TEXT_LENGTHS["transaction_type"]),
+}
+# Field rules of a rate line; the date is read as a date, then as its midnight.
+CURRENCY_FIELDS = {
+    "currency_code": (0, "bigint", INTEGER, None),
+    "currency_code_with": (1, "bigint", INTEGER, None),
+    "date_update": (2, "date", DATE_TEXT, None),
+    "currency_with_div": (3, "double", DECIMAL_TEXT, None),
+}
 
 
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:
@@ -135,35 +155,14 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
 
     Fields bind by position in payments column order; exactly nine are required.
     Accounts and amount: optional minus and digits fitting 64 bits; currency:
-    optional minus and 1-3 digits; time: see :func:`_timestamp_millis`; text is
-    kept as is and cut to its declared length.
+    optional minus and 1-3 digits; time: ``yyyy-MM-dd HH:mm:ss[.f{1,6}]``, a valid
+    time, cut (not rounded) to milliseconds; text is kept as is and cut to its
+    declared length.
     """
-    limits = constants.TEXT_LENGTHS
-    sender, ok_sender = _integer(1)
-    receiver, ok_receiver = _integer(2)
-    currency, ok_currency = _currency_code(3)
-    amount, ok_amount = _integer(7)
-    ts, ok_ts = _timestamp_millis(8)
-    reason = (F.when(F.size("fields") != 9, "field_count")
-              .when(~ok_sender, "account_number_from")
-              .when(~ok_receiver, "account_number_to")
-              .when(~ok_currency, "currency_code")
-              .when(~ok_amount, "amount")
-              .when(~ok_ts, "transaction_dt"))
-    return considered_lines(lines, TRANSACTIONS).select(
-        "file_name", "line_no", "line",
-        reason.isNull().alias("good"),
-        reason.alias("reason"),
-        _text(0, limits["operation_id"]).alias("operation_id"),
-        sender.alias("account_number_from"),
-        receiver.alias("account_number_to"),
-        currency.alias("currency_code"),
-        _text(4, limits["country"]).alias("country"),
-        _text(5, limits["status"]).alias("status"),
-        _text(6, limits["transaction_type"]).alias("transaction_type"),
-        amount.alias("amount"),
-        ts.alias("transaction_dt"),
-    )
+    typed = _typed(considered_lines(lines, TRANSACTIONS), TRANSACTION_FIELDS,
+                   TRANSACTION_TEXTS, 9)
+    return typed.select("file_name", "line_no", "line", "good", "reason",
+                        *[f.name for f in schemas.TRANSACTIONS.fields])
 
 
 def parse_currency_lines(lines: DataFrame) -> DataFrame:
@@ -171,26 +170,14 @@ def parse_currency_lines(lines: DataFrame) -> DataFrame:
     line, the ``reason`` (first failing rule).
 
     Exactly four fields in the explicit order currency_code, currency_code_with,
-    date_update (``yyyy-MM-dd``), currency_with_div.
+    date_update (exactly ``yyyy-MM-dd``, a valid date, read as its midnight),
+    currency_with_div (optional sign, digits, optional point and digits).
     """
-    code, ok_code = _integer(0)
-    code_with, ok_with = _integer(1)
-    day, ok_day = _date_midnight(2)
-    rate, ok_rate = _double(3)
-    reason = (F.when(F.size("fields") != 4, "field_count")
-              .when(~ok_code, "currency_code")
-              .when(~ok_with, "currency_code_with")
-              .when(~ok_day, "date_update")
-              .when(~ok_rate, "currency_with_div"))
-    return considered_lines(lines, CURRENCIES).select(
-        "file_name", "line_no", "line",
-        reason.isNull().alias("good"),
-        reason.alias("reason"),
-        code.alias("currency_code"),
-        code_with.alias("currency_code_with"),
-        day.alias("date_update"),
-        rate.alias("currency_with_div"),
-    )
+    typed = _typed(considered_lines(lines, CURRENCIES), CURRENCY_FIELDS, {}, 4)
+    return typed.select("file_name", "line_no", "line", "good", "reason",
+                        "currency_code", "currency_code_with",
+                        F.col("date_update").cast("timestamp_ntz").alias("date_update"),
+                        "currency_with_div")
 
 
 TRANSACTION_COLUMNS = [f.name for f in schemas.TRANSACTIONS.fields]
