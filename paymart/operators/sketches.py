@@ -17,25 +17,34 @@ def approx_distinct_operations(payments: DataFrame, rsd: float = 0.01,
                                exact_below: int = 2000) -> DataFrame:
     """Per group of valid rows: estimated distinct operations, within 5% of the truth.
 
-    HyperLogLog++ with relative standard error ``rsd`` serves large groups. A
-    small group can lose an operation to a register collision, which is a large
-    relative error, so groups estimated below ``exact_below`` are recounted
-    exactly from their own rows only (a broadcast semi-join on their keys: at
-    most one key per day and currency). The set of groups is exact.
+    HyperLogLog++ (relative standard error ``rsd``) is accurate for large groups,
+    but it has no sparse mode, so in a group of a few operations one register
+    collision is already a large relative error. Groups are therefore split:
+
+    * an exact row count per group (combined map-side, cheap) marks groups with
+      fewer than ``exact_below`` rows; they cannot hold more operations than
+      that and are counted exactly;
+    * larger groups get a sketch; those estimated below ``exact_below`` are
+      recounted exactly as well.
+
+    The key lists are broadcast; they hold at most one key per day and 3-digit
+    currency code, so their size is bounded by the calendar. The set of groups
+    is exact.
     """
     valid = valid_payments(payments).select(*KEYS, "operation_id")
-    estimates = valid.groupBy(*KEYS).agg(
-        F.approx_count_distinct("operation_id", rsd).alias("estimate"))
-    # at most one key per day and 3-digit currency code: bounded by the calendar
-    small = F.broadcast(estimates.where(F.col("estimate") < exact_below).select(*KEYS))
-    on = [valid[k].eqNullSafe(small[k]) for k in KEYS]
-    exact = (valid.join(small, on, "left_semi").groupBy(*KEYS)
-             .agg(F.count_distinct("operation_id").alias("exact")))
-    on = [estimates[k].eqNullSafe(exact[k]) for k in KEYS]
-    return (estimates.join(exact, on, "left")
-            .select(*[estimates[k] for k in KEYS],
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-                    .alias("approx_operations")))
+
+    def matching(keys: DataFrame, how: str) -> DataFrame:
+        return valid.join(F.broadcast(keys), [valid[k].eqNullSafe(keys[k]) for k in KEYS], how)
+
+    sizes = valid.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    large = sizes.where(F.col("rows") >= exact_below).select(*KEYS)
+    estimates = (matching(large, "left_semi").groupBy(*KEYS)
+                 .agg(F.approx_count_distinct("operation_id", rsd).alias("estimate")))
+    sketched = estimates.where(F.col("estimate") >= exact_below)
+    exact = (matching(sketched.select(*KEYS), "left_anti").groupBy(*KEYS)
+             .agg(F.count_distinct("operation_id").alias("estimate")))
+    return exact.unionByName(sketched).select(
+        *KEYS, F.col("estimate").cast("double").alias("approx_operations"))
 
 
 def approx_amount_quantiles(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:

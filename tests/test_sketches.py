@@ -56,3 +56,14 @@ def test_top_senders_threshold(spark, odd_dir):
             assert abs(got[(c, a)] - k) <= 0.001 * totals[c]
         if share < 0.009:
             assert (c, a) not in got
+
+
+def test_sketched_groups_within_five_percent(spark, mid_dir):
+    payments = tables.payments(spark, mid_dir)
+    approx = sketches.approx_distinct_operations(payments, exact_below=60)
+    exact = mart.distinct_operations(payments)
+    joined = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in mart.KEYS], "full")
+    assert joined.count() == exact.count() == approx.count()
+    assert joined.where(F.col("approx_operations") != F.col("cnt_transactions")).count() > 0
+    assert joined.where(F.abs(F.col("approx_operations") - F.col("cnt_transactions"))
+                        > 0.05 * F.col("cnt_transactions")).isEmpty()
