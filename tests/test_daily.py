@@ -166,3 +166,34 @@ def test_stage_without_swap_keeps_scratch_only(spark, wh, small_dir):
                                                            DAY).count()
     assert T.read_partition(spark, wh.table("staging", T.CURRENCIES), DAY).isEmpty()
     T.drop_table(spark, scratch)
+
+
+def test_failed_load_leaves_staging_untouched(spark, wh, small_dir):
+    lines = tables.landing_files(spark, small_dir)
+    daily.stage_day(spark, wh, lines, T.TRANSACTIONS, DAY)
+    before = T.read_partition(spark, wh.table("staging", T.TRANSACTIONS), DAY).collect()
+    # a delivery whose reading fails part-way (simulated with a failing expression)
+    broken = lines.withColumn("line", F.when(F.col("line_no") == 7, F.raise_error(F.lit("read")))
+                              .otherwise(F.col("line")))
+    with pytest.raises(Exception):
+        daily.stage_day(spark, wh, broken, T.TRANSACTIONS, DAY)
+    after = T.read_partition(spark, wh.table("staging", T.TRANSACTIONS), DAY).collect()
+    assert sorted(map(str, before)) == sorted(map(str, after))
+    assert not [t for t in spark.catalog.listTables(wh.staging) if "_2025" in t.name]
+
+
+def test_file_delivered_twice_counts_twice(spark):
+    """The same made-up file under two names: rows load twice, totals double before rounding."""
+    header = ("operation_id,account_number_from,account_number_to,currency_code,country,"
+              "status,transaction_type,amount,transaction_dt")
+    body = ["h,4,5,430,south,blocked,transfer,1,2022-10-02 12:00:00"]
+    rates = ["currency_code,currency_code_with,date_update,currency_with_div",
+             "430,420,2022-10-02,0.125"]
+    rows = [(name, i + 1, text) for name in ("transactions_1.csv", "transactions_1_copy.csv")
+            for i, text in enumerate([header, *body])]
+    rows += [("currencies_history.csv", i + 1, text) for i, text in enumerate(rates)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    payments = landing.load_transactions(lines)
+    assert payments.count() == 2
+    got = mart.global_metrics(payments, landing.load_currencies(lines)).collect()
+    assert [(r.amount_total, r.cnt_transactions) for r in got] == [(25, 1)]
