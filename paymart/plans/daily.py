@@ -77,8 +77,7 @@ def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str
     (for inspecting a load before it goes live).
     """
     target = wh.table("staging", table)
-    scratch = f"{target}_{T.day_key(day)}_{unique_suffix()}"
-    spark.sql(f"CREATE TABLE {scratch} LIKE {target}")
+    scratch = T.clone_table(spark, target, f"{target}_{T.day_key(day)}_{unique_suffix()}")
     keep = False
     try:
         T.insert_select(spark, good_rows(lines, table).where(F.col(T.PART) == F.lit(day)),
@@ -137,8 +136,8 @@ def run_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, day: dt.date
             log.exception("import of %s for %s failed", table, day)
             failures[table] = exc
     if failures:
-        table, exc = next(iter(failures.items()))
-        raise RuntimeError(f"import of {sorted(failures)} for {day} failed") from exc
+        raise RuntimeError(f"import of {sorted(failures)} for {day} failed") \
+            from next(iter(failures.values()))
 
 
 def run_days(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, first: dt.date,

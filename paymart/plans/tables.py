@@ -105,8 +105,9 @@ def create_tables(spark: SparkSession, wh: Warehouse, buckets: int | None = None
 
 
 def clone_table(spark: SparkSession, source: str, target: str) -> str:
-    """Replace ``target`` with an empty table of ``source``'s schema and layout."""
-    drop_table(spark, target)
+    """Create ``target`` as an empty table with ``source``'s schema, partitioning,
+    buckets and options. Fails if ``target`` exists; replacing one is an explicit
+    :func:`drop_table` first."""
     spark.sql(f"CREATE TABLE {target} LIKE {source}")
     return target
 
