@@ -5,9 +5,10 @@ micro-batch is handled in ``foreachBatch`` in two idempotent steps:
 
 1. the batch's valid rows are reduced to one state row per (day, currency,
    operation, sender, completed) with its row count and absolute amount, and
-   written to ``state/batch_id=<epoch>``, overwriting that folder. A batch that
-   is replayed after a failure rewrites the same folder, so no row is counted
-   twice, and the streaming checkpoint guarantees no batch is skipped;
+   written to ``state/date_update=<day>/batch_id=<epoch>``, replacing those
+   folders. A batch that is replayed after a failure rewrites the same folders,
+   so no row is counted twice, and the streaming checkpoint guarantees no batch
+   is skipped;
 2. the days the batch touched are recomputed from the state of those days only
    (partition pruning on the day) and overwrite the same days of the result
    table. Late rows simply touch an older day; nothing is dropped for lateness.
@@ -18,9 +19,7 @@ batch committed so far.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,34 +50,19 @@ def batch_state(batch: DataFrame, completed: str = constants.COMPLETED_STATUS) -
                  F.sum(C.abs_amount("amount")).alias("amount_abs_sum")))
 
 
-def _day_filter(days: list) -> F.Column:
-    known = [d for d in days if d is not None]
-    cond = F.col("date_update").isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("date_update").isNull()
-    return cond
-
-
-def written_days(stored: DataFrame) -> list:
-    """Days present in a day-partitioned folder, read from its file listing (no job)."""
-    days = set()
-    for path in stored.inputFiles():
-        for part in path.split("/"):
-            if part.startswith("date_update="):
-                value = unquote(part.split("=", 1)[1])
-                days.add(None if value == "__HIVE_DEFAULT_PARTITION__"
-                         else dt.date.fromisoformat(value))
-    return sorted(days, key=lambda d: (d is None, d))
-
-
-def _replace_days(rows: DataFrame, path: str) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_update").parquet(path))
+def _day_folder(root: str, day) -> str:
+    value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+    return f"{root}/date_update={value}"
 
 
 class DailyMetricsSink:
     """``foreachBatch`` handler maintaining a day-partitioned result table.
 
+    State lives in ``state/date_update=<day>/batch_id=<epoch>``: a replayed batch
+    overwrites exactly its own folders (dynamic partition overwrite), and a
+    batch reads back only the folders of the days it touched, by path, so the
+    cost of a batch grows with the days it touches, not with the stream's age.
+
     ``build(state)`` turns the state rows of some days into the result rows of
     those days; it must be a function of the state alone, so recomputing a day
     is idempotent.
@@ -92,15 +76,19 @@ class DailyMetricsSink:
         self.build = build
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        state = batch_state(batch)
-        (state.write.mode("overwrite").partitionBy("date_update")
-         .parquet(f"{self.state_path}/batch_id={epoch_id}"))
-        days = written_days(self.spark.read.parquet(f"{self.state_path}/batch_id={epoch_id}"))
-        if not days:
-            return
+        state = batch_state(batch).withColumn("batch_id", F.lit(epoch_id)).persist()
+        try:
+            days = [r[0] for r in state.select("date_update").distinct().collect()]
+            if not days:
+                return
+            (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("date_update", "batch_id").parquet(self.state_path))
+        finally:
+            state.unpersist()
         stored = (self.spark.read.option("basePath", self.state_path)
-                  .parquet(self.state_path).where(_day_filter(days)))
-        _replace_days(self.build(stored), self.result_path)
+                  .parquet(*[_day_folder(self.state_path, d) for d in days]))
+        (self.build(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date_update").parquet(self.result_path))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.result_path)
