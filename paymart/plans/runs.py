@@ -1,4 +1,5 @@
-"""The scheduler's run log: which (logical date, step) pairs still need a run."""
+"""The scheduler's run log: which (logical date, step) pairs still need a run, and
+rerunning them in a safe order."""
 
 from __future__ import annotations
 
@@ -44,6 +45,39 @@ def pending_steps(runs: DataFrame, steps: list[tuple[str, str]] | None = None) -
                     F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
 
 
+def rerun_pending(spark: SparkSession, wh, lines: DataFrame, pending: DataFrame) -> list:
+    """Rerun the pending steps of ``pending`` (as returned by :func:`pending_steps`).
+
+    Per table, every date whose stage step is pending is staged again from one
+    parse of the landing lines; then every date whose stage or promote step is
+    pending is promoted (a restaged day is always promoted after its stage);
+    finally the mart is refreshed once if any step ran or a refresh is pending.
+    Every step replaces whole days, so running this twice is harmless. The
+    pending list has at most one row per date and step, so it is read on the
+    driver to order the work. Returns the steps that ran, in order.
+    """
+    from paymart.plans import daily
+
+    todo = {(r.target_table, r.step): set() for r in pending.select("target_table", "step")
+            .distinct().collect()}
+    for r in pending.select("logical_date", "target_table", "step").collect():
+        todo[(r.target_table, r.step)].add(r.logical_date)
+    ran = []
+    for table in ("currencies", "transactions"):
+        restage = sorted(todo.get((table, "stage"), set()))
+        repromote = sorted(set(restage) | todo.get((table, "promote"), set()))
+        if restage:
+            daily.stage_days(spark, wh, lines, table, restage)
+            ran += [(d, table, "stage") for d in restage]
+        if repromote:
+            daily.promote_days(spark, wh, table, repromote)
+            ran += [(d, table, "promote") for d in repromote]
+    if ran or todo.get(("global_metrics", "refresh")):
+        daily.refresh_mart(spark, wh)
+        ran.append((None, "global_metrics", "refresh"))
+    return ran
+
+
 def resume_failed_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (date, step) pairs to rerun after a stop, from the stored run log."""
     return pending_steps(tables.import_runs(spark, data_dir))
