@@ -197,3 +197,29 @@ def test_file_delivered_twice_counts_twice(spark):
     assert payments.count() == 2
     got = mart.global_metrics(payments, landing.load_currencies(lines)).collect()
     assert [(r.amount_total, r.cnt_transactions) for r in got] == [(25, 1)]
+
+
+def test_backfill_leaves_days_outside_the_range(spark, wh, small_dir):
+    lines = tables.landing_files(spark, small_dir)
+    outside = dt.date(2025, 4, 20)
+    daily.stage_day(spark, wh, lines, T.TRANSACTIONS, outside)
+    daily.promote_day(spark, wh, T.TRANSACTIONS, outside)
+    before = T.read_partition(spark, wh.table("core", T.TRANSACTIONS), outside).count()
+    assert before > 0
+    # the range is backfilled from a delivery that no longer holds the outside day
+    trimmed = lines.where(~F.col("line").contains(outside.isoformat()))
+    daily.run_days(spark, wh, trimmed, dt.date(2025, 4, 1), dt.date(2025, 4, 12))
+    assert T.read_partition(spark, wh.table("core", T.TRANSACTIONS), outside).count() == before
+
+
+def test_tables_import_independently(spark, wh, small_dir):
+    lines = tables.landing_files(spark, small_dir)
+    # transaction files become unreadable part-way; rate files stay intact
+    broken = lines.withColumn(
+        "line", F.when(F.col("file_name").contains("transactions") & (F.col("line_no") == 3),
+                       F.raise_error(F.lit("read"))).otherwise(F.col("line")))
+    with pytest.raises(RuntimeError):
+        daily.run_day(spark, wh, broken, DAY)
+    rates = expected_staged(spark, small_dir, T.CURRENCIES, DAY).count()
+    assert T.read_partition(spark, wh.table("core", T.CURRENCIES), DAY).count() == rates
+    assert T.read_partition(spark, wh.table("core", T.TRANSACTIONS), DAY).isEmpty()
