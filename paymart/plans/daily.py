@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paymart.functions import columns as C
@@ -48,16 +49,28 @@ def parsed_lines(lines: DataFrame, table: str) -> DataFrame:
     return landing.parse_currency_lines(lines)
 
 
-def good_rows(lines: DataFrame, table: str) -> DataFrame:
+def good_rows(lines: DataFrame, table: str, parsed: DataFrame | None = None) -> DataFrame:
     """Typed good rows of ``table`` with their day as ``part_date``."""
-    return (parsed_lines(lines, table).where(F.col("good"))
+    parsed = parsed if parsed is not None else parsed_lines(lines, table)
+    return (parsed.where(F.col("good"))
             .select(*COLUMNS[table], C.day_of(DAY_COLUMN[table]).alias(T.PART)))
 
 
-def record_rejects(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str) -> None:
+def day_and_rejects(lines: DataFrame, table: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The parsed lines a load of days ``first``..``last`` needs: good lines of those
+    days and every rejected line, persisted so the landing history is parsed once
+    for both the load and the quarantine (recomputed from its lineage if lost)."""
+    parsed = parsed_lines(lines, table)
+    day = C.day_of(DAY_COLUMN[table])
+    return (parsed.where(~F.col("good") | day.between(F.lit(first), F.lit(last)))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def record_rejects(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,
+                   parsed: DataFrame | None = None) -> None:
     """Replace the quarantine of ``table`` with the lines its load rejects."""
-    bad = (parsed_lines(lines, table).where(~F.col("good"))
-           .select("file_name", "line_no", "line"))
+    parsed = parsed if parsed is not None else parsed_lines(lines, table)
+    bad = parsed.where(~F.col("good")).select("file_name", "line_no", "line")
     view = f"_paymart_rejects_{wh.name}_{table}"
     bad.createOrReplaceTempView(view)
     try:
@@ -79,10 +92,10 @@ def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str
     target = wh.table("staging", table)
     scratch = T.clone_table(spark, target, f"{target}_{T.day_key(day)}_{unique_suffix()}")
     keep = False
+    parsed = day_and_rejects(lines, table, day, day)
     try:
-        T.insert_select(spark, good_rows(lines, table).where(F.col(T.PART) == F.lit(day)),
-                        scratch)
-        record_rejects(spark, wh, lines, table)
+        T.insert_select(spark, good_rows(lines, table, parsed), scratch)
+        record_rejects(spark, wh, lines, table, parsed)
         if not swap_and_drop:
             keep = True
             return scratch
@@ -90,6 +103,7 @@ def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str
                             target, day, T.SORT_KEYS[table])
         return target
     finally:
+        parsed.unpersist()
         if not keep:
             T.drop_table(spark, scratch)
 
@@ -104,9 +118,13 @@ def stage_days(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: st
     without rows are emptied. Rejected lines are recorded once.
     """
     days = sorted(set(days))
-    rows = good_rows(lines, table).where(F.col(T.PART).between(days[0], days[-1]))
-    T.replace_partitions(spark, rows, wh.table("staging", table), days, T.SORT_KEYS[table])
-    record_rejects(spark, wh, lines, table)
+    parsed = day_and_rejects(lines, table, days[0], days[-1])
+    try:
+        T.replace_partitions(spark, good_rows(lines, table, parsed), wh.table("staging", table),
+                             days, T.SORT_KEYS[table])
+        record_rejects(spark, wh, lines, table, parsed)
+    finally:
+        parsed.unpersist()
 
 
 def promote_day(spark: SparkSession, wh: T.Warehouse, table: str, day: dt.date) -> None:
