@@ -1,6 +1,6 @@
 """Typed schemas of the stored tables and the mart."""
 
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
 TRANSACTIONS = T.StructType([
     T.StructField("operation_id", T.StringType()),
@@ -58,5 +58,4 @@ def ddl(schema: T.StructType) -> str:
 
 def conform(df, schema: T.StructType):
     """Select the schema's columns in its order, cast to its types."""
-    from pyspark.sql import functions as F
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
