@@ -76,7 +76,10 @@ class DailyMetricsSink:
         self.build = build
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        state = batch_state(batch).withColumn("batch_id", F.lit(epoch_id)).persist()
+        # range-partitioned by day so each task writes a few day folders (a large day
+        # still spans several tasks) instead of every task writing every day
+        state = (batch_state(batch).withColumn("batch_id", F.lit(epoch_id))
+                 .repartitionByRange("date_update", "currency_from").persist())
         try:
             days = [r[0] for r in state.select("date_update").distinct().collect()]
             if not days:
@@ -87,7 +90,9 @@ class DailyMetricsSink:
             state.unpersist()
         stored = (self.spark.read.option("basePath", self.state_path)
                   .parquet(*[_day_folder(self.state_path, d) for d in days]))
-        (self.build(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # result rows: at most one per day and currency, so hashing by day is safe
+        (self.build(stored).repartition("date_update")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_update").parquet(self.result_path))
 
     def read(self) -> DataFrame:
