@@ -246,7 +246,9 @@ def publish_mart(spark: SparkSession, wh: Warehouse, mart: DataFrame,
                   OPTIONS ('partitionOverwriteMode' = 'dynamic')
                   PARTITIONED BY (date_update)""")
     try:
-        insert_select(spark, schemas.conform(mart, schemas.GLOBAL_METRICS), version)
+        # at most one row per day and currency: clustering by day gives one file per day
+        insert_select(spark, schemas.conform(mart, schemas.GLOBAL_METRICS)
+                      .repartition("date_update"), version)
         if check_key and not mart_key_check(spark.table(version)).isEmpty():
             raise ValueError("mart key (date_update, currency_from) is not unique and non-NULL")
     except Exception:
