@@ -6,6 +6,8 @@ code generation and never leaves the JVM.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 from paymart import constants
@@ -76,3 +78,20 @@ def epoch_micros(ts="transaction_dt") -> Column:
 def null_as_value_count(c) -> Column:
     """Distinct values of ``c`` in a group, counting NULL as one more value."""
     return F.count_distinct(col(c)) + F.max(col(c).isNull().cast("int"))
+
+
+def on_day(ts, day: dt.date) -> Column:
+    """``ts`` falls on ``day``, as a range on the timestamp itself.
+
+    Equivalent to ``day_of(ts) == day`` but pushable to the Parquet scan, whose
+    row-group statistics then skip every group outside that day.
+    """
+    start = dt.datetime.combine(day, dt.time())
+    return (col(ts) >= F.lit(start).cast("timestamp_ntz")) & \
+        (col(ts) < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+
+
+def up_to_day(ts, day: dt.date) -> Column:
+    """The day of ``ts`` is on or before ``day``, as a pushable range."""
+    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+    return col(ts) < F.lit(end).cast("timestamp_ntz")

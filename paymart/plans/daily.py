@@ -220,9 +220,8 @@ def refresh_mart(spark: SparkSession, wh: T.Warehouse) -> str:
 
 def mart_for_day(payments: DataFrame, fx_rates: DataFrame, day: dt.date) -> DataFrame:
     """Mart rows of one day from that day's payments and the rates up to it."""
-    return mart.global_metrics(
-        payments.where(C.day_of("transaction_dt") == F.lit(day)),
-        fx_rates.where(C.day_of("date_update") <= F.lit(day)))
+    return mart.global_metrics(payments.where(C.on_day("transaction_dt", day)),
+                               fx_rates.where(C.up_to_day("date_update", day)))
 
 
 def new_warehouse(spark: SparkSession) -> T.Warehouse:
