@@ -17,7 +17,7 @@ Rules shared by both targets:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from paymart import constants, schemas
 
@@ -37,20 +37,32 @@ def read_landing_folder(spark: SparkSession, uri: str, glob: str | None = None)
     """Read every file under ``uri`` (any Hadoop file system) into
     (file_name, line_no, line) rows.
 
-    Each file is read whole by one task and split into numbered lines, since
-    line numbers are what the load reports and skips by; delivered files are
-    daily extracts, far below a task's memory. ``glob`` restricts file names
-    (e.g. ``"*transactions*"``). Spark skips names starting with ``_`` or ``.``.
+    Files are read line by line in ordinary splits, so a large file is spread
+    over many tasks. Lines split on ``\\n`` only; a trailing carriage return
+    stays in the line for the parser to drop. A line's number is its position
+    within its split (splits are read in order) plus the lines of the file's
+    earlier splits, found with a window over the splits of each file.
+    ``glob`` restricts file names (e.g. ``"*transactions*"``). Spark skips names
+    starting with ``_`` or ``.``.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(uri, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"),
-                                  F.col("value"))
-    body = F.when(F.col("value").endswith("\n"),
-                  F.expr("substr(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    return (raw.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    raw = reader.text(uri).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").alias("line"))
+    in_block = F.row_number().over(Window.partitionBy("path", "block").orderBy("seq"))
+    numbered = raw.select("path", "file_name", "block", "line", in_block.alias("pos"))
+    blocks = numbered.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("block")
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("path", "block", F.coalesce(before, F.lit(0)).alias("offset"))
+    return (numbered.join(offsets, ["path", "block"])
+            .select("file_name", (F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"),
+                    "line"))
 
 
 def route(file_name: Column | str = "file_name",

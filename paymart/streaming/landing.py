@@ -30,7 +30,10 @@ def line_stream_from_files(spark: SparkSession, folder: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Raw delivered text files under ``folder`` as (file_name, line_no, line) rows.
 
-    Each file is read whole, so all its lines arrive in the same micro-batch.
+    Each file is read whole by one task, so all its lines arrive in the same
+    micro-batch and are numbered without a window (windows over rows are not
+    available on streams). Suited to delivery-sized files; the batch reader
+    :func:`paymart.sources.landing.read_landing_folder` splits large files.
     """
     reader = spark.readStream.format("text").option("wholetext", "true")
     if files_per_trigger:

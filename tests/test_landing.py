@@ -113,3 +113,21 @@ def test_read_landing_folder_numbers_lines_and_filters_names(spark, tmp_path):
     only = landing.read_landing_folder(spark, str(tmp_path), glob="*transactions*")
     assert {r.file_name for r in only.collect()} == {"transactions_20250410_a.csv"}
     assert [r.currency_with_div for r in landing.load_currencies(lines).collect()] == [0.5]
+
+
+def test_read_landing_folder_across_many_splits(spark, tmp_path):
+    # a made-up delivery large enough to be read in several splits
+    text = "".join(f"op{i},{i},{i + 1},410,x,done,t,{i},2025-04-10 10:00:00\r\n" for i in range(3000))
+    (tmp_path / "transactions_20250410_big.csv").write_text("header\n" + text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        lines = landing.read_landing_folder(spark, str(tmp_path))
+        got = {r.line_no: r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got) == list(range(1, 3002))
+    assert got[1] == "header"
+    assert all(got[i + 2] == f"op{i},{i},{i + 1},410,x,done,t,{i},2025-04-10 10:00:00\r"
+               for i in range(3000))
