@@ -5,11 +5,10 @@ report): 1 for exactly 'blocked', 0 for exactly 'done'. A logistic regression
 is trained on operations that started before a cutoff day and scores every
 operation that started on or after it. Status never enters the features.
 
-Features are built per operation with one aggregation (values of its earliest
-row) plus the sender's smoothed blocked rate over the training operations, a
-per-account aggregate joined back on the sender. Training runs on Spark ML
-(L-BFGS over distributed partial gradients), so neither the operations nor the
-accounts pass through the driver.
+Features are built per operation with one aggregation over its rows (the
+values of its earliest row: type, country, currency, amount, account ranges);
+no feature is derived from any status. Training runs on Spark ML (L-BFGS over
+distributed partial gradients), so no operation passes through the driver.
 """
 
 from __future__ import annotations
@@ -64,28 +63,6 @@ def operation_features(payments: DataFrame) -> DataFrame:
     )
 
 
-def sender_history(train: DataFrame) -> DataFrame:
-    """Per sender: labelled training operations and how many ended blocked."""
-    return (train.where(F.col("sender").isNotNull())
-            .groupBy("sender")
-            .agg(F.sum("label").alias("blocked_ops"), F.count(F.lit(1)).alias("labelled_ops")))
-
-
-def with_sender_rate(ops: DataFrame, history: DataFrame, overall: float, in_training,
-                     prior_weight: float = 20.0) -> DataFrame:
-    """Add the sender's blocked rate, shrunk towards ``overall`` with
-    ``prior_weight`` pseudo-operations. A training operation leaves itself out,
-    so its own label never feeds its features."""
-    own = F.when(in_training, F.col("label")).otherwise(F.lit(0.0))
-    own_n = F.when(in_training, F.lit(1.0)).otherwise(F.lit(0.0))
-    blocked = F.coalesce(F.col("blocked_ops"), F.lit(0.0)) - own
-    labelled = F.coalesce(F.col("labelled_ops"), F.lit(0)).cast("double") - own_n
-    return (ops.join(history, "sender", "left")
-            .withColumn("sender_rate", (blocked + F.lit(prior_weight * overall))
-                        / (labelled + F.lit(prior_weight)))
-            .drop("blocked_ops", "labelled_ops"))
-
-
 def blocked_scores(payments: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
                    max_iter: int = 50) -> DataFrame:
     """Score every operation starting on or after ``cutoff``; higher is riskier."""
@@ -93,11 +70,6 @@ def blocked_scores(payments: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
     # features feed several passes (indexers, optimizer, scoring): compute them once
     ops = operation_features(payments).checkpoint()
     before = F.col("first_dt") < F.lit(cutoff).cast("timestamp_ntz")
-    train = ops.where(before & F.col("label").isNotNull())
-    overall = train.agg(F.avg("label")).first()[0] or 0.0
-    in_training = before & F.col("label").isNotNull()
-    with_history = with_sender_rate(ops, sender_history(train), overall,
-                                    in_training).checkpoint()
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
                 for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES],
@@ -105,11 +77,11 @@ def blocked_scores(payments: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in CATEGORIES]
         + ["log_amount", "negative", "no_amount", "large_sender", "large_receiver",
-           "bad_sender", "sender_rate"],
+           "bad_sender"],
         outputCol="features")
     model = Pipeline(stages=[*indexers, encoder, assembler,
                              LogisticRegression(maxIter=max_iter, regParam=0.001)]) \
-        .fit(with_history.where(before & F.col("label").isNotNull()))
-    scored = model.transform(with_history.where(~before))
+        .fit(ops.where(before & F.col("label").isNotNull()))
+    scored = model.transform(ops.where(~before))
     return scored.select("operation_id",
                          vector_to_array("probability")[1].alias("score"))

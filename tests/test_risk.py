@@ -22,15 +22,3 @@ def test_held_out_auc(spark, odd_dir):
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label") \
         .evaluate(labelled)
     assert auc >= 0.65
-
-
-def test_training_rows_do_not_see_their_own_label(spark):
-    ops = spark.createDataFrame(
-        [("a", 7, 1.0, True), ("b", 7, 0.0, True), ("c", 7, None, False)],
-        "operation_id string, sender long, label double, train boolean")
-    history = risk.sender_history(ops.where("train"))
-    rates = {r.operation_id: r.sender_rate for r in
-             risk.with_sender_rate(ops, history, 0.5, F.col("train"), prior_weight=2.0).collect()}
-    assert rates["a"] == (0.0 + 1.0) / (1 + 2.0)
-    assert rates["b"] == (1.0 + 1.0) / (1 + 2.0)
-    assert rates["c"] == (1.0 + 1.0) / (2 + 2.0)
