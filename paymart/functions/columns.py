@@ -80,18 +80,20 @@ def null_as_value_count(c) -> Column:
     return F.count_distinct(col(c)) + F.max(col(c).isNull().cast("int"))
 
 
+def _midnight(day: dt.date) -> Column:
+    """Midnight of ``day`` as a zone-less timestamp (a date cast never shifts by zone)."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def on_day(ts, day: dt.date) -> Column:
     """``ts`` falls on ``day``, as a range on the timestamp itself.
 
     Equivalent to ``day_of(ts) == day`` but pushable to the Parquet scan, whose
     row-group statistics then skip every group outside that day.
     """
-    start = dt.datetime.combine(day, dt.time())
-    return (col(ts) >= F.lit(start).cast("timestamp_ntz")) & \
-        (col(ts) < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return (col(ts) >= _midnight(day)) & (col(ts) < _midnight(day + dt.timedelta(days=1)))
 
 
 def up_to_day(ts, day: dt.date) -> Column:
     """The day of ``ts`` is on or before ``day``, as a pushable range."""
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    return col(ts) < F.lit(end).cast("timestamp_ntz")
+    return col(ts) < _midnight(day + dt.timedelta(days=1))
