@@ -102,3 +102,62 @@ def test_parser_matches_plain_rules(spark, generated):
     got = {r.line_no: (r.reason, None if not r.good else tuple(r)[5:])
            for r in landing.parse_transaction_lines(df).collect()}
     assert got == want
+
+
+DATE_OK = ["2025-04-10", "2024-02-29", "2025-12-31"]
+DATE_BAD = ["2025-02-29", "10.04.2025", "2025-4-10", "2025-04-10 00:00:00", "20250410"]
+RATE_OK = ["0.5", "1", "+1.25", "-0.125", "007.50"]
+RATE_BAD = ["abc", "1.", ".5", "1e3", "1,5", " 1"]
+rate_lines = st.lists(st.tuples(
+    st.tuples(field(INT_OK, INT_BAD), field(INT_OK, INT_BAD), field(DATE_OK, DATE_BAD),
+              field(RATE_OK, RATE_BAD)),
+    st.sampled_from([0, 0, -1, 1]), st.sampled_from(["", "\r"])), min_size=1, max_size=30)
+
+
+def expected_rate(line):
+    clean = line[:-1] if line.endswith("\r") else line
+    if clean == "":
+        return None
+    f = clean.split(",")
+    if len(f) != 4:
+        return "field_count", None
+    code, code_with = _int(f[0]), _int(f[1])
+    if not code[0]:
+        return "currency_code", None
+    if not code_with[0]:
+        return "currency_code_with", None
+    day = None
+    if f[2] != "":
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", f[2]) is None:
+            return "date_update", None
+        try:
+            day = dt.datetime.strptime(f[2], "%Y-%m-%d")
+        except ValueError:
+            return "date_update", None
+    rate = None
+    if f[3] != "":
+        if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", f[3]) is None:
+            return "currency_with_div", None
+        rate = float(f[3])
+    return None, (code[1], code_with[1], day, rate)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rate_lines)
+def test_rate_parser_matches_plain_rules(spark, generated):
+    rows, want = [("currencies_history.csv", 1, "header")], {}
+    for i, (fields, extra, ending) in enumerate(generated):
+        parts = list(fields)
+        if extra < 0:
+            parts = parts[:-1]
+        elif extra > 0:
+            parts.append("x")
+        line = ",".join(parts) + ending
+        rows.append(("currencies_history.csv", i + 2, line))
+        result = expected_rate(line)
+        if result is not None:
+            want[i + 2] = result
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.reason, None if not r.good else tuple(r)[5:])
+           for r in landing.parse_currency_lines(df).collect()}
+    assert got == want
