@@ -106,3 +106,19 @@ def test_raw_files_stream_into_numbered_lines(spark):
                    ("transactions_20250302_b.csv", 2, "op2", "2025-03-02 11:00:00")}
     assert [(r.file_name, r.line_no) for r in quarantine.collect()] == \
         [("transactions_20250301_a.csv", 3)]
+
+
+def test_stream_mart_across_batches_and_a_restart(spark, small_dir):
+    payments = tables.payments(spark, small_dir)
+    fx = tables.fx_rates(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="paymart-mart-stream-")
+    _split(spark, payments, f"{folder}/landing", 3)
+    work = f"{folder}/work"
+    build = payment_stream.mart_from_state(fx)
+    sink = payment_stream.DailyMetricsSink(spark, work, build)
+    for source in (f"{folder}/landing/part[01]", f"{folder}/landing/part[012]"):
+        payment_stream.run_to_end(payment_stream.payment_stream(spark, source, 1), sink,
+                                  f"{work}/checkpoint")
+    got = streams.schemas.conform(sink.read(), streams.schemas.GLOBAL_METRICS)
+    assert_rows_equal([tuple(r) for r in got.collect()],
+                      [tuple(r) for r in mart.global_metrics(payments, fx).collect()], rel=1e-12)
