@@ -81,14 +81,32 @@ def record_rejects(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table
         spark.catalog.dropTempView(view)
 
 
+def deliveries_for(lines: DataFrame, first: dt.date, last: dt.date,
+                   max_days_late: int) -> DataFrame:
+    """Lines of files that can hold rows of days ``first``..``last`` when rows arrive
+    at most ``max_days_late`` days late: files dated (by the day in their name)
+    from ``first`` to ``last + max_days_late``, and files without a day in their
+    name. The cut is on the file name alone, so it happens before any parsing."""
+    delivered = landing.delivery_day()
+    return lines.where(delivered.isNull() | delivered.between(
+        F.lit(first), F.lit(last + dt.timedelta(days=max_days_late))))
+
+
 def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,
-              day: dt.date, swap_and_drop: bool = True) -> str:
+              day: dt.date, swap_and_drop: bool = True,
+              max_days_late: int | None = None) -> str:
     """Replace staging's day ``day`` of ``table`` with the good landing rows of that day.
 
     Returns the staging table. With ``swap_and_drop=False`` the job stops after
     filling the scratch table and returns its name, leaving staging untouched
-    (for inspecting a load before it goes live).
+    (for inspecting a load before it goes live). By default every routed file
+    is read, since a row may arrive in any later delivery; ``max_days_late``
+    opts into reading only deliveries that can hold the day (see
+    :func:`deliveries_for`), which keeps a daily run from growing with the
+    whole landing history. The quarantine then covers those deliveries only.
     """
+    if max_days_late is not None:
+        lines = deliveries_for(lines, day, day, max_days_late)
     target = wh.table("staging", table)
     scratch = T.clone_table(spark, target, f"{target}_{T.day_key(day)}_{unique_suffix()}")
     keep = False

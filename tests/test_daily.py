@@ -223,3 +223,18 @@ def test_tables_import_independently(spark, wh, small_dir):
     rates = expected_staged(spark, small_dir, T.CURRENCIES, DAY).count()
     assert T.read_partition(spark, wh.table("core", T.CURRENCIES), DAY).count() == rates
     assert T.read_partition(spark, wh.table("core", T.TRANSACTIONS), DAY).isEmpty()
+
+
+def test_bounded_lateness_reads_only_deliveries_that_can_hold_the_day(spark, small_dir):
+    lines = tables.landing_files(spark, small_dir)
+    wh = daily.new_warehouse(spark)
+    daily.stage_day(spark, wh, lines, T.TRANSACTIONS, DAY, max_days_late=3)
+    kept = daily.deliveries_for(lines, DAY, DAY, 3)
+    expected = (landing.load_transactions(kept)
+                .where(F.col("transaction_dt").cast("date") == F.lit(DAY))
+                .drop("file_name", "line_no").withColumn(T.PART, F.lit(DAY)))
+    assert same_rows(T.read_partition(spark, wh.table("staging", T.TRANSACTIONS), DAY), expected)
+    names = {r[0] for r in kept.select("file_name").distinct().collect()}
+    assert names < {r[0] for r in lines.select("file_name").distinct().collect()}
+    days = {r[0] for r in kept.select(landing.delivery_day()).distinct().collect()}
+    assert days <= {None} | {DAY + dt.timedelta(days=i) for i in range(4)}
