@@ -218,7 +218,10 @@ def rewrite_table(spark: SparkSession, rows: DataFrame, table: str, kind: str) -
     after = {r[0] for r in src.select(T.PART).distinct().collect()}
     for spec in before:
         value = spec.split("=", 1)[1]
-        if value != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(value) not in after:
+        if value == "__HIVE_DEFAULT_PARTITION__":
+            if None not in after:
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({T.PART} = NULL)")
+        elif dt.date.fromisoformat(value) not in after:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({T.PART} = DATE'{value}')")
 
 

@@ -238,3 +238,18 @@ def test_bounded_lateness_reads_only_deliveries_that_can_hold_the_day(spark, sma
     assert names < {r[0] for r in lines.select("file_name").distinct().collect()}
     days = {r[0] for r in kept.select(landing.delivery_day()).distinct().collect()}
     assert days <= {None} | {DAY + dt.timedelta(days=i) for i in range(4)}
+
+
+def test_rewrite_drops_days_that_disappear(spark, wh, small_dir):
+    table = wh.table("core", T.TRANSACTIONS)
+    # plus a made-up row without a time, which belongs to no day
+    undated = spark.createDataFrame([("x", 1, 2, None, None, "done", "t", 5, None)],
+                                    tables.schemas.TRANSACTIONS)
+    payments = tables.payments(spark, small_dir).unionByName(undated)
+    daily.rewrite_table(spark, payments, table, T.TRANSACTIONS)
+    assert spark.table(table).where(F.col(T.PART).isNull()).count() > 0
+    # a rewrite from rows of one day only leaves just that day
+    daily.rewrite_table(spark, payments.where(F.col("transaction_dt").cast("date") == F.lit(DAY)),
+                        table, T.TRANSACTIONS)
+    days = {r[0] for r in spark.table(table).select(T.PART).distinct().collect()}
+    assert days == {DAY}
