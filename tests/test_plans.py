@@ -39,3 +39,13 @@ def test_range_join_broadcasts_rates(spark, small_dir):
 
 def test_top_k_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan_of(reports.top_senders_by_turnover(spark, small_dir))
+
+
+def test_mart_scans_payments_once_and_joins_no_rates(spark, small_dir):
+    from paymart.operators import mart
+    from paymart.sources import tables
+    plan = plan_of(mart.global_metrics(tables.payments(spark, small_dir),
+                                       tables.fx_rates(spark, small_dir)))
+    assert plan.count("payments.parquet") == 1
+    assert plan.count("fx_rates.parquet") == 1
+    assert "Join" not in plan
