@@ -39,7 +39,7 @@ def fx_rate_as_of(fx_rates: DataFrame) -> DataFrame:
     if last_day is None:
         return best.select(*PAIR, F.col("rate_day").alias("day"),
                            F.col("best.currency_with_div").alias("rate"),
-                           F.col("best.date_update").alias("rate_date")).limit(0)
+                           F.col("best.date_update").alias("rate_date")).where(F.lit(False))
     days = (best.groupBy(*PAIR).agg(F.min("rate_day").alias("first_day"))
             .select(*PAIR, F.explode(F.sequence(F.col("first_day"), F.lit(last_day)))
                     .alias("day")))
@@ -63,7 +63,7 @@ def rate_coverage_gaps(fx_rates: DataFrame,
     currencies = into.select("currency_code").distinct()
     if first_day is None:
         return currencies.select("currency_code", F.lit(None).cast("date").alias("gap_day"),
-                                 F.lit(None).cast("date").alias("covered_by")).limit(0)
+                                 F.lit(None).cast("date").alias("covered_by")).where(F.lit(False))
     span = currencies.select("currency_code", F.explode(
         F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
     gaps = span.join(covered.withColumnRenamed("rate_day", "day"),

@@ -42,3 +42,12 @@ def test_transitions_with_a_hot_operation(spark):
            operations.status_transitions(spark.createDataFrame(rows, schemas.TRANSACTIONS))
            .collect()}
     assert got == _brute_transitions(rows)
+
+
+def test_rate_reports_on_an_empty_rate_table(spark):
+    from paymart.operators import rates
+    empty = spark.createDataFrame([], schemas.CURRENCIES)
+    assert rates.fx_rate_as_of(empty).isEmpty()
+    assert rates.rate_coverage_gaps(empty).isEmpty()
+    assert rates.rate_inverse_check(empty).isEmpty()
+    assert rates.rate_cross_check(empty).isEmpty()
