@@ -85,10 +85,21 @@ def _clean_line() -> Column:
     return F.when(line.endswith("\r"), F.expr("substr(line, 1, length(line) - 1)")).otherwise(line)
 
 
+def routed_to(target: str, file_name: str = "file_name",
+              transactions_mask: str = constants.TRANSACTIONS_MASK,
+              currencies_mask: str = constants.CURRENCIES_MASK) -> Column:
+    """``route(file_name) == target`` as plain substring tests, which the Parquet
+    scan can take as pushed filters."""
+    name = F.col(file_name)
+    if target == TRANSACTIONS:
+        return name.contains(transactions_mask)
+    return name.contains(currencies_mask) & ~name.contains(transactions_mask)
+
+
 def considered_lines(lines: DataFrame, target: str) -> DataFrame:
     """Lines of files routed to ``target`` that the load inspects: not line 1, not
     empty after dropping one trailing carriage return. Adds ``fields``."""
-    return (lines.where(route() == F.lit(target))
+    return (lines.where(routed_to(target))
             .where(F.col("line_no") != 1)
             .withColumn("clean", _clean_line())
             .where(F.col("clean") != "")
