@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from paymart.session import checkpoint_root
 
@@ -36,44 +36,54 @@ def account_vertices(payments: DataFrame) -> DataFrame:
             .where(F.col("v") > 0).distinct())
 
 
-def connected_components(payments: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per account > 0: the smallest account of its component and the
-    component's size. Accounts without edges are components of one.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Connected components of any graph: (v, root), where two vertices share a root
+    exactly if a path joins them. ``edges`` has columns src and dst; a vertex whose only
+    edges lead to itself has no row.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    Pointer jumping makes long chains converge in a logarithmic number of rounds.
+    Randomised contraction: every vertex joins the neighbour (or itself) that comes first
+    in a fresh hash order, and the merged vertices form the next, smaller graph. About
+    half the vertices go in each round whatever the shape of the graph, so long chains
+    need a logarithmic number of rounds and the rounds together cost little more than the
+    first. Each round is checkpointed to the shared folder.
     """
-    checkpoint_root(payments.sparkSession)
-    edges = transfer_edges(payments)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = account_vertices(payments).select("v", F.col("v").alias("label")).checkpoint()
-    for round_no in range(max_rounds):
-        from_neighbours = (both.join(labels.withColumnRenamed("v", "dst"), "dst")
-                           .groupBy(F.col("src").alias("v"))
-                           .agg(F.min("label").alias("n_label")))
-        step = (labels.join(from_neighbours, "v", "left")
-                .select("v", F.least("label", F.coalesce("n_label", "label")).alias("label"))
-                .checkpoint())
-        jumped = (step.alias("a")
-                  .join(step.select(F.col("v").alias("lv"), F.col("label").alias("ll")),
-                        F.col("a.label") == F.col("lv"), "left")
-                  .select(F.col("a.v").alias("v"),
-                          F.least("a.label", F.coalesce("ll", "a.label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).count())
-        labels = jumped
-        log.info("components round %d: %d labels changed", round_no, changed)
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("account_number"), F.col("label").alias("component"),
-        "component_size")
+    checkpoint_root(edges.sparkSession)
+    ends = edges.where("src <> dst").select(F.array("src", "dst").alias("e"))
+    live = (ends.select(F.explode(F.array(F.col("e"), F.reverse("e"))).alias("e"))
+            .select(F.col("e")[0].alias("u"), F.col("e")[1].alias("v")).distinct().checkpoint())
+    rounds: list[DataFrame] = []
+    while not live.isEmpty():
+        def ranked(c: str, seed: int = len(rounds)) -> Column:
+            return F.struct(F.xxhash64(c, F.lit(seed)).alias("h"), F.col(c).alias("v"))
+
+        joined = (live.groupBy("u").agg(F.min(ranked("v")).alias("best"))
+                  .select("u", F.least("best", ranked("u"))["v"].alias("parent")).checkpoint())
+        live = (live.join(joined, "u").select(F.col("parent").alias("a"), F.col("v").alias("u"))
+                .join(joined, "u").where("a <> parent")
+                .select(F.col("a").alias("u"), F.col("parent").alias("v"))
+                .distinct().checkpoint())
+        rounds.append(joined)
+        log.info("components: %d rounds", len(rounds))
+    if not rounds:
+        return live.select(F.col("u").alias("v"), F.col("v").alias("root"))
+    roots = rounds.pop()
+    while rounds:
+        higher = roots.select(F.col("u").alias("parent"), F.col("parent").alias("root"))
+        roots = (rounds.pop().join(higher, "parent", "left")
+                 .select("u", F.coalesce("root", "parent").alias("parent")))
+    return roots.select(F.col("u").alias("v"), F.col("parent").alias("root")).checkpoint()
+
+
+def connected_components(payments: DataFrame) -> DataFrame:
+    """One row per account > 0: the smallest account of its component and the
+    component's size. Accounts without edges are components of one."""
+    roots = component_roots(transfer_edges(payments))
+    members = (account_vertices(payments).join(roots, "v", "left")
+               .select("v", F.coalesce("root", "v").alias("root")).checkpoint())
+    named = members.groupBy("root").agg(F.min("v").alias("component"),
+                                        F.count(F.lit(1)).alias("component_size")).checkpoint()
+    return members.join(named, "root").select(
+        F.col("v").alias("account_number"), "component", "component_size")
 
 
 def weighted_transfers(payments: DataFrame) -> DataFrame:

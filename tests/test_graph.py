@@ -87,3 +87,26 @@ def test_pagerank_matches_exact_solution(spark, small_dir):
     for v, i in idx.items():
         assert abs(got[v] - exact[i]) <= 1e-4 * exact[i]
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def _chain(order):
+    return list(zip(order, order[1:]))
+
+
+def test_components_of_chains_in_any_order_take_few_rounds(spark, caplog):
+    n = 150
+    shuffled = [int(x) for x in np.random.default_rng(5).permutation(1000) + 1000]
+    edges = _chain([1, *range(n, 1, -1)]) + _chain(shuffled)
+    df = spark.createDataFrame(edges, "src long, dst long")
+    with caplog.at_level("INFO", logger="paymart.operators.graph"):
+        rows = graph.component_roots(df).collect()
+    assert len(caplog.records) < 20
+    roots = {r.v: r.root for r in rows}
+    assert len(roots) == n + 1000
+    assert len({roots[v] for v in range(1, n + 1)}) == 1
+    assert len({roots[v] for v in shuffled}) == 1 and roots[1] != roots[1000]
+
+
+def test_components_of_no_edges_are_empty(spark):
+    df = spark.createDataFrame([(3, 3)], "src long, dst long")
+    assert graph.component_roots(df).collect() == []
