@@ -164,7 +164,8 @@ def drop_repeated_strings(documents: DataFrame, width: int = 400) -> DataFrame:
                              F.col("doc_id").cast("long").alias("doc_id"), "text")
     repeated = repeated_runs(texts.select("id", "text"),
                              lambda data, offsets: _runs(data, offsets, width))
-    spans = (texts.join(repeated, "id").select("id", "text", "starts")
+    # both joins read the same columns of the texts: one shuffle
+    spans = (texts.join(repeated, "id").select("id", "doc_id", "text", "starts")
              .mapInArrow(_segments(width), "anchor long, id long, at int, windows int, "
                                            "known boolean, part binary")
              .repartition("anchor").sortWithinPartitions("anchor")

@@ -138,10 +138,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gone = set(drop)
                 texts[i] = "\n".join(line for k, line in enumerate(texts[i].split("\n"))
                                      if k not in gone)
-        names = [n for n in batch.schema.names if n not in ("text", "drop")]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in names), pa.array(texts, pa.string()),
-             pa.array(removed, pa.int64())], [*names, "text", "n_removed"])
+            [batch.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
+            ["row", "text", "n_removed"])
 
 
 def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: int = 3,
@@ -154,9 +153,10 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
     treated as one document and keep the same lines. Other columns pass through, but for
     those named n_removed, which is replaced.
     """
-    rows = documents.drop("n_removed").withColumn("_id", tokens.document_key())
-    texts = rows.select(F.col("_id").alias("id"), "text")
-    lines = texts.mapInArrow(_lines(least_words),
+    others = [c for c in documents.columns if c not in ("text", "n_removed")]
+    texts = documents.select(tokens.document_key().alias("id"), "text",
+                             F.struct(*others).alias("row"))
+    lines = texts.select("id", "text").mapInArrow(_lines(least_words),
                              "id long, line int, hash long, fingerprint long")
     distinct = (lines.groupBy("hash").agg(
         F.min(F.struct("id", "line")).alias("first"), F.min("fingerprint").alias("fingerprint"),
@@ -171,7 +171,8 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
               .groupBy(F.col("first.id").alias("id"))
               .agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "hash",
                                            "fingerprint", "cluster")).alias("wanted")))
-    leaders = (texts.join(wanted, "id").select("text", "wanted")
+    # both joins read the same columns of the texts: one shuffle
+    leaders = (texts.join(wanted, "id").select("text", "row", "wanted")
                .mapInArrow(_fetch, "cluster long, hash long, fingerprint long, body string")
                .repartition("cluster").sortWithinPartitions("cluster")
                .mapInArrow(_verify(distance, similarity), "hash long, leader long"))
@@ -181,7 +182,9 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
     repeated = (led.join(kept.where("total > 1"), "leader").select("hash", "kept").checkpoint())
     drop = (lines.join(repeated, "hash")
             .where("id <> kept.id OR line <> kept.line")
-            .groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("drop")))
-    schema = rows.drop("_id", "text").schema.add("text", "string").add("n_removed", "long")
-    return (rows.join(drop, "_id", "left").drop("_id").mapInArrow(_cut, schema)
-            .select(*[F.col(c) for c in documents.columns if c != "n_removed"], "n_removed"))
+            .groupBy("id").agg(F.collect_set("line").alias("drop")))
+    cut = texts.join(drop, "id", "left").select("row", "text", "drop")
+    schema = cut.drop("drop").schema.add("n_removed", "long")
+    return cut.mapInArrow(_cut, schema).select(
+        *("text" if c == "text" else f"row.`{c}`" for c in documents.columns
+          if c != "n_removed"), "n_removed")

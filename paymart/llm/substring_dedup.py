@@ -158,12 +158,13 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
         .withColumn("shared", (F.min("content").over(near) != F.max("content").over(near))
                     | (F.max("state").over(near) == SHARED))
         .withColumn("settled", (F.col("state") == SETTLED) | (F.col("earliest") < F.col("id"))))
+    # both uses of the runs, and both of the texts, read the same columns: one shuffle each
     whole = described.where("settled").select(
         "id", F.struct(F.col("start").alias("at"), (F.col("suffixes") - 1).alias("more")).alias("s"))
-    open_ = (described.where("shared AND NOT settled").groupBy("id")
+    open_ = (described.where("shared AND NOT settled AND suffixes > 0").groupBy("id")
              .agg(F.collect_list("start").alias("starts")))
     leaves = Window.partitionBy("prefix", "node")
-    parts = (texts.join(open_, "id").select("id", "text", "starts")
+    parts = (texts.join(open_, "id").select("id", "doc_id", "text", "starts")
              .mapInArrow(_suffixes(width), "prefix long, node long, id long, at int, more int")
              .repartitionByRange("prefix", "node")
              .withColumn("earliest", F.min("id").over(leaves))
