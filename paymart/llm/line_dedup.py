@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from paymart.llm import tokens
 from paymart.llm.simhash import fingerprint_links
@@ -86,7 +86,7 @@ def edit_distance(a: str, b: str) -> int:
 def alike(a: str, b: str, similarity: float) -> bool:
     """Whether the edit distance is at most 1 - similarity of the longer text."""
     size = max(len(a), len(b))
-    return edit_distance(a, b) <= (1 - similarity) * size
+    return size - edit_distance(a, b) >= similarity * size
 
 
 def _verify(distance: int, similarity: float) -> Callable:
@@ -176,10 +176,11 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
                .mapInArrow(_fetch, "cluster long, hash long, fingerprint long, body string")
                .repartition("cluster").sortWithinPartitions("cluster")
                .mapInArrow(_verify(distance, similarity), "hash long, leader long"))
-    led = distinct.join(leaders, "hash", "left").select(
-        "hash", "first", "n", F.coalesce("leader", "hash").alias("leader")).checkpoint()
-    kept = led.groupBy("leader").agg(F.min("first").alias("kept"), F.sum("n").alias("total"))
-    repeated = (led.join(kept.where("total > 1"), "leader").select("hash", "kept").checkpoint())
+    group = Window.partitionBy("leader")
+    repeated = (distinct.join(leaders, "hash", "left")
+                .withColumn("leader", F.coalesce("leader", "hash"))
+                .select("hash", F.min("first").over(group).alias("kept"),
+                        F.sum("n").over(group).alias("total")).where("total > 1"))
     drop = (lines.join(repeated, "hash")
             .where("id <> kept.id OR line <> kept.line")
             .groupBy("id").agg(F.collect_set("line").alias("drop")))

@@ -23,6 +23,8 @@ from paymart.llm import tokens
 from paymart.operators.graph import component_roots
 
 BLOCK = 16
+#: Nodes of the top level, which a search compares without going through upper ones.
+TOP = 512
 #: Small band values share an index until it holds this many fingerprints.
 INDEX_CODES = 256
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -79,7 +81,7 @@ class GrayIndex:
         self.codes = codes[np.argsort(gray_rank(codes))]
         every = ~np.uint64(0)
         self.levels = [(self.codes, np.full(len(codes), every))]
-        while len(self.levels[-1][0]) > BLOCK:
+        while len(self.levels[-1][0]) > TOP:
             value, mask = self.levels[-1]
             heads = np.arange(0, len(value), BLOCK)
             shared = (np.bitwise_and.reduceat(mask, heads)
@@ -89,17 +91,15 @@ class GrayIndex:
 
     def within(self, queries: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
         """All pairs (position in queries, position in codes) at ``distance`` bits or less."""
-        top = len(self.levels[-1][0])
-        who, node = np.repeat(np.arange(len(queries)), top), np.tile(np.arange(top), len(queries))
-        for depth in range(len(self.levels) - 1, -1, -1):
-            value, mask = self.levels[depth]
+        value, mask = self.levels[-1]
+        who, node = np.nonzero(
+            np.bitwise_count((queries[:, None] ^ value) & mask) <= distance)
+        for value, mask in self.levels[-2::-1]:
+            who = np.repeat(who, BLOCK)
+            node = (node[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            who, node = who[node < len(value)], node[node < len(value)]
             near = np.bitwise_count((queries[who] ^ value[node]) & mask[node]) <= distance
             who, node = who[near], node[near]
-            if depth:
-                size = len(self.levels[depth - 1][0])
-                who = np.repeat(who, BLOCK)
-                node = (node[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-                who, node = who[node < size], node[node < size]
         return who, node
 
 
