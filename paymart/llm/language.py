@@ -109,19 +109,16 @@ def fit_languages(examples: DataFrame, per_language: int = 1000) -> LanguageMode
     names = sorted(set(sample["label"].to_pylist()))
     labels = np.array([names.index(x) for x in sample["label"].to_pylist()])
     weight = SCALE * (1 + np.log((1 + total) / (1 + found)))
-    rows = [linear.Sparse(f := np.asarray(x.values), np.asarray(y.values) * weight[f], np.array(
-        [0, len(f)])) for x, y in zip(sample["features"], sample["shares"])]
-    back = np.arange(len(rows)) % 5 == 4
-
-    def gathered(pick: np.ndarray) -> linear.Sparse:
-        part = [rows[i] for i in np.flatnonzero(pick)]
-        return linear.Sparse(np.concatenate([r.features for r in part]),
-                             np.concatenate([r.values for r in part]),
-                             np.cumsum([0, *(len(r.features) for r in part)]))
-
-    fitted = linear.train(gathered(~back), labels[~back], len(names), FEATURES, l1=0.05, l2=0.1)
-    heat = linear.temperature(linear.logits(gathered(back), fitted), labels[back]) \
-        if back.any() else 1.0
+    sets = pa.concat_arrays(sample["features"].chunks)
+    features = np.asarray(sets.flatten())
+    shares = np.asarray(pa.concat_arrays(sample["shares"].chunks).flatten())
+    rows = linear.Sparse(features, shares * weight.astype(np.float32)[features],
+                         np.asarray(sets.offsets) - sets.offsets[0].as_py())
+    back = np.arange(len(labels)) % 5 == 4
+    fitted = linear.train(rows, labels, np.flatnonzero(~back), len(names), FEATURES, l1=0.05,
+                          l2=0.1)
+    heat = linear.temperature(linear.logits(rows, np.flatnonzero(back), fitted),
+                              labels[back]) if back.any() else 1.0
     return LanguageModel(names, (fitted[:-1] * weight[:, None] / heat / 3).astype(np.float32),
                          fitted[-1] / heat)
 

@@ -2,8 +2,7 @@
 
 Lines are compared in lower case without ASCII punctuation. Equal ones count as one
 line; a SimHash fingerprint of its words stands for each. Fingerprints that differ in a
-few bits agree on one of a few blocks of bits and meet under that block's value
-(``simhash.fingerprint_links``). Only lines with such a neighbour fetch their text, and
+few bits agree on one of a few blocks of bits and meet under that block's value. Only lines with such a neighbour fetch their text, and
 their edit similarity decides. Linked lines form groups; of each group the first line
 in document order stays.
 """
@@ -17,12 +16,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from paymart.llm import tokens
-from paymart.llm.simhash import fingerprint_links
+from paymart.llm.simhash import in_bands, root_of
 from paymart.operators.graph import component_roots
 
 
-def _lines(least: int) -> Callable:
-    """Number, hash and fingerprint of every line with at least ``least`` words."""
+#: The bits of a half byte as four counters of 16 bits.
+_COUNTERS = np.array([sum((v >> (3 - k) & 1) << 16 * k for k in range(4)) for v in range(16)],
+                     np.uint64)
+
+
+def line_codes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """SimHash of each range of word hashes. Counters are exact up to 65535 words a line."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    data = hashes.view(np.uint8)
+    halves = _COUNTERS[np.stack([data >> 4, data & 15], 1).reshape(-1, 16)]
+    halves = np.concatenate([halves, np.zeros((1, 16), np.uint64)])
+    cuts = np.stack([starts, ends], 1).ravel()
+    sums = np.add.reduceat(halves, cuts, axis=0)[::2].copy().view(np.uint16)
+    return np.packbits(2 * sums.astype(np.int32) > (ends - starts)[:, None],
+                       axis=1).view(np.uint64)[:, 0]
+
+
+def _lines(least: int, coded: bool) -> Callable:
+    """Number, hash and, if ``coded``, fingerprint of every line with ``least`` words or more."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, limit=1 << 20):
             data, offsets = tokens.raw(batch.column("text"))
@@ -34,11 +51,8 @@ def _lines(least: int) -> Callable:
             cuts = np.flatnonzero(new)
             long = np.diff(cuts) >= least
             start, end = cuts[:-1][long], cuts[1:][long]
-            codes = np.zeros(len(start), np.uint64)
-            if len(start):
-                bits = np.unpackbits(words.hashes.view(np.uint8)).reshape(-1, 64)
-                sums = np.add.reduceat(bits, cuts[:-1], axis=0, dtype=np.int32)[long]
-                codes = np.packbits(2 * sums > (end - start)[:, None], axis=1).view(np.uint64)[:, 0]
+            codes = (line_codes(words.hashes, start, end) if coded
+                     else np.zeros(len(start), np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(rows[start])),
                  pa.array((line[start] - breaks[offsets[rows[start]]]).astype(np.int32)),
@@ -47,6 +61,45 @@ def _lines(least: int) -> Callable:
     return find
 
 
+def _near(distance: int) -> Callable:
+    """Link the fingerprints of each band value that differ in ``distance`` bits or less.
+
+    Rows come sorted by band. Each is compared with the next one, then the one after it, and
+    so on while the band lasts, for all bands of a block of rows at once. Every fingerprint
+    is linked to the first that its links reach, so a band of variants of one line gives
+    one row for each.
+    """
+    def link(bands: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+        parent, at, gap = np.arange(len(codes)), np.arange(len(codes)), 1
+        while len(at := at[at + gap < len(codes)]):
+            at = at[bands[at] == bands[at + gap]]
+            close = at[np.bitwise_count(codes[at] ^ codes[at + gap]) <= distance]
+            low, high = close, close + gap
+            while len(low):
+                a, b = root_of(parent, low), root_of(parent, high)
+                low, high = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+                np.minimum.at(parent, high, low)
+            gap += 1
+        root = root_of(parent, np.arange(len(codes)))
+        linked = root != np.arange(len(codes))
+        return pa.RecordBatch.from_arrays([pa.array(codes[linked].view(np.int64)),
+                                           pa.array(codes[root[linked]].view(np.int64))],
+                                          ["src", "dst"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands, codes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        for batch in batches:
+            bands = np.concatenate([bands, np.asarray(batch.column("band"))])
+            codes = np.concatenate([codes, np.asarray(batch.column("fingerprint"))
+                                    .view(np.uint64)])
+            whole = int(np.searchsorted(bands, bands[-1])) if len(bands) else 0
+            if whole:
+                yield link(bands[:whole], codes[:whole])
+                bands, codes = bands[whole:], codes[whole:]
+        yield link(bands, codes)
+    return search
+
+
 def _normal(line: str) -> str:
     return b" ".join(line.encode().translate(tokens.FOLD.tobytes()).split()).decode()
 
@@ -156,14 +209,18 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
     others = [c for c in documents.columns if c not in ("text", "n_removed")]
     texts = documents.select(tokens.document_key().alias("id"), "text",
                              F.struct(*others).alias("row"))
-    lines = texts.select("id", "text").mapInArrow(_lines(least_words),
-                             "id long, line int, hash long, fingerprint long")
-    distinct = (lines.groupBy("hash").agg(
+
+    def lines(coded: bool) -> DataFrame:
+        return texts.select("id", "text").mapInArrow(
+            _lines(least_words, coded), "id long, line int, hash long, fingerprint long")
+
+    distinct = (lines(coded=True).groupBy("hash").agg(
         F.min(F.struct("id", "line")).alias("first"), F.min("fingerprint").alias("fingerprint"),
         F.count(F.lit(1)).alias("n")).checkpoint())
 
     codes = distinct.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("lines"))
-    roots = component_roots(fingerprint_links(codes.select("fingerprint"), distance))
+    roots = component_roots(in_bands(codes.select("fingerprint"), distance)
+                            .mapInArrow(_near(distance), "src long, dst long"))
     clusters = (codes.join(roots, codes.fingerprint == roots.v, "left")
                 .where("lines > 1 OR root IS NOT NULL")
                 .select("fingerprint", F.coalesce("root", "fingerprint").alias("cluster")))
@@ -181,7 +238,7 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
                 .withColumn("leader", F.coalesce("leader", "hash"))
                 .select("hash", F.min("first").over(group).alias("kept"),
                         F.sum("n").over(group).alias("total")).where("total > 1"))
-    drop = (lines.join(repeated, "hash")
+    drop = (lines(coded=False).drop("fingerprint").join(repeated, "hash")
             .where("id <> kept.id OR line <> kept.line")
             .groupBy("id").agg(F.collect_set("line").alias("drop")))
     cut = texts.join(drop, "id", "left").select("row", "text", "drop")

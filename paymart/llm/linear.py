@@ -30,9 +30,11 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(rows: Sparse, labels: np.ndarray, classes: int, size: int, alpha: float = 0.1,
-          l1: float = 0.5, l2: float = 1.0, passes: int = 3, seed: int = 1) -> np.ndarray:
-    """Weights (size + 1, classes); the last row is the unpenalised intercept."""
+def train(rows: Sparse, labels: np.ndarray, use: np.ndarray, classes: int, size: int,
+          alpha: float = 0.1, l1: float = 0.5, l2: float = 1.0, passes: int = 3,
+          seed: int = 1) -> np.ndarray:
+    """Weights (size + 1, classes), learnt from the rows numbered in ``use``; the last row is
+    the unpenalised intercept."""
     z = np.zeros((size + 1, classes))
     n = np.zeros((size + 1, classes))
     target = np.eye(classes)[labels]
@@ -44,7 +46,7 @@ def train(rows: Sparse, labels: np.ndarray, classes: int, size: int, alpha: floa
 
     random = np.random.default_rng(seed)
     for _ in range(passes):
-        for r in random.permutation(len(labels)):
+        for r in random.permutation(use):
             features, values = rows.row(r)
             at, x = np.append(features, size), np.append(values, 1.0)
             w = weights(at)
@@ -56,9 +58,8 @@ def train(rows: Sparse, labels: np.ndarray, classes: int, size: int, alpha: floa
                            np.array_split(np.arange(size + 1), 1 + size // 65536)])
 
 
-def logits(rows: Sparse, weights: np.ndarray) -> np.ndarray:
-    return np.array([weights[-1] + x @ weights[f] for f, x in map(rows.row,
-                                                                  range(len(rows.offsets) - 1))])
+def logits(rows: Sparse, use: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.array([weights[-1] + x @ weights[f] for f, x in map(rows.row, use)])
 
 
 def temperature(scores: np.ndarray, labels: np.ndarray) -> float:

@@ -103,7 +103,7 @@ class GrayIndex:
         return who, node
 
 
-def _root(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
+def root_of(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
     while (parent[at] != at).any():
         parent[at] = parent[parent[at]]
         at = parent[at]
@@ -124,10 +124,10 @@ def _links(distance: int) -> Callable:
                 who, other = index.within(index.codes[at:at + 1024], distance)
                 who, other = who + at, np.minimum(other, who + at)
                 while len(who):
-                    a, b = _root(parent, who), _root(parent, other)
+                    a, b = root_of(parent, who), root_of(parent, other)
                     who, other = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
                     np.minimum.at(parent, who, other)
-            root = _root(parent, np.arange(len(codes)))
+            root = root_of(parent, np.arange(len(codes)))
             near = root != np.arange(len(codes))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(index.codes[near].view(np.int64)),
@@ -151,16 +151,21 @@ def _links(distance: int) -> Callable:
     return search
 
 
-def fingerprint_links(codes: DataFrame, distance: int = 3) -> DataFrame:
-    """Edges (src, dst) that join two fingerprints by a path exactly if steps of at most
-    ``distance`` bits do. ``codes`` has one distinct ``fingerprint`` per row."""
+def in_bands(codes: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, band) for each of ``distance`` + 1 blocks of bits, sorted by band within
+    partitions. Fingerprints at ``distance`` bits or less agree on one band at least."""
     bands = distance + 1
     cuts = [64 * k // bands for k in range(bands + 1)]
     values = [F.shiftrightunsigned("fingerprint", a).bitwiseAND(F.lit((1 << (b - a)) - 1))
               .bitwiseOR(F.lit(k << 58)) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     return (codes.select("fingerprint", F.explode(F.array(*values)).alias("band"))
-            .repartition("band").sortWithinPartitions("band")
-            .mapInArrow(_links(distance), "src long, dst long"))
+            .repartition("band").sortWithinPartitions("band", "fingerprint"))
+
+
+def fingerprint_links(codes: DataFrame, distance: int = 3) -> DataFrame:
+    """Edges (src, dst) that join two fingerprints by a path exactly if steps of at most
+    ``distance`` bits do. ``codes`` has one distinct ``fingerprint`` per row."""
+    return in_bands(codes, distance).mapInArrow(_links(distance), "src long, dst long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 3,

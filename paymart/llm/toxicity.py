@@ -68,8 +68,8 @@ def fit_toxicity(examples: DataFrame, per_class: int = 5000) -> np.ndarray:
     keep = often[features]
     offsets = np.append(0, np.cumsum(keep))[offsets]
     rows = linear.Sparse(features[keep], np.ones(keep.sum()), offsets)
-    weights = linear.train(rows, np.asarray(sample["label"]), 2, 1 << BITS, alpha=0.3, l1=1.5,
-                           l2=0.5)
+    weights = linear.train(rows, np.asarray(sample["label"]), np.arange(sample.num_rows), 2,
+                           1 << BITS, alpha=0.3, l1=1.5, l2=0.5)
     return weights[:, 1] - weights[:, 0]
 
 
