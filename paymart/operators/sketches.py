@@ -13,38 +13,16 @@ from paymart.functions import columns as C
 from paymart.operators.mart import KEYS, valid_payments
 
 
-def approx_distinct_operations(payments: DataFrame, rsd: float = 0.01,
-                               exact_below: int = 2000) -> DataFrame:
+def approx_distinct_operations(payments: DataFrame, lg_registers: int = 14) -> DataFrame:
     """Per group of valid rows: estimated distinct operations, within 5% of the truth.
 
-    HyperLogLog++ (relative standard error ``rsd``) is accurate for large groups,
-    but it has no sparse mode, so in a group of a few operations one register
-    collision is already a large relative error. Groups are therefore split:
-
-    * an exact row count per group (combined map-side, cheap) marks groups with
-      fewer than ``exact_below`` rows; they cannot hold more operations than
-      that and are counted exactly;
-    * larger groups get a sketch; those estimated below ``exact_below`` are
-      recounted exactly as well.
-
-    The key lists are broadcast; they hold at most one key per day and 3-digit
-    currency code, so their size is bounded by the calendar. The set of groups
-    is exact.
+    One HyperLogLog sketch per group, built map-side in a single pass. It counts small
+    groups nearly exactly and has a standard error under 1% beyond.
     """
-    valid = valid_payments(payments).select(*KEYS, "operation_id")
-
-    def matching(keys: DataFrame, how: str) -> DataFrame:
-        return valid.join(F.broadcast(keys), [valid[k].eqNullSafe(keys[k]) for k in KEYS], how)
-
-    sizes = valid.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows"))
-    large = sizes.where(F.col("rows") >= exact_below).select(*KEYS)
-    estimates = (matching(large, "left_semi").groupBy(*KEYS)
-                 .agg(F.approx_count_distinct("operation_id", rsd).alias("estimate")))
-    sketched = estimates.where(F.col("estimate") >= exact_below)
-    exact = (matching(sketched.select(*KEYS), "left_anti").groupBy(*KEYS)
-             .agg(F.count_distinct("operation_id").alias("estimate")))
-    return exact.unionByName(sketched).select(
-        *KEYS, F.col("estimate").cast("double").alias("approx_operations"))
+    sketch = F.hll_sketch_agg("operation_id", F.lit(lg_registers))
+    return (valid_payments(payments).groupBy(*KEYS).agg(sketch.alias("sketch"))
+            .select(*KEYS, F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double")
+                    .alias("approx_operations")))
 
 
 def approx_amount_quantiles(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:

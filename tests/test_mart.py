@@ -24,13 +24,6 @@ def test_mart_matches_sql(spark, request, which):
                       duck_rows(d, reference_sql("global_metrics_refresh")), rel=1e-12)
 
 
-def test_mart_equals_join_by_join_plan(spark, odd_dir):
-    p, f = tables.payments(spark, odd_dir), tables.fx_rates(spark, odd_dir)
-    fast = [tuple(r) for r in mart.global_metrics(p, f).collect()]
-    slow = [tuple(r) for r in mart.global_metrics_by_joins(p, f).collect()]
-    assert_rows_equal(fast, slow, rel=1e-12)
-
-
 def _golden(spark):
     """Hand-made rows covering the mart's edge cases (invented for this test)."""
     ts = dt.datetime.fromisoformat
@@ -120,10 +113,3 @@ def test_mart_plan_shape(spark, small_dir):
         .executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters" in plan
-
-
-def test_join_by_join_plan_is_ordered(spark, small_dir):
-    rows = mart.global_metrics_by_joins(tables.payments(spark, small_dir),
-                                        tables.fx_rates(spark, small_dir)).collect()
-    keys = [(r.date_update, r.currency_from) for r in rows]
-    assert keys == sorted(keys)

@@ -58,12 +58,17 @@ def test_top_senders_threshold(spark, odd_dir):
             assert (c, a) not in got
 
 
-def test_sketched_groups_within_five_percent(spark, mid_dir):
-    payments = tables.payments(spark, mid_dir)
-    approx = sketches.approx_distinct_operations(payments, exact_below=60)
-    exact = mart.distinct_operations(payments)
-    joined = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in mart.KEYS], "full")
-    assert joined.count() == exact.count() == approx.count()
-    assert joined.where(F.col("approx_operations") != F.col("cnt_transactions")).count() > 0
-    assert joined.where(F.abs(F.col("approx_operations") - F.col("cnt_transactions"))
-                        > 0.05 * F.col("cnt_transactions")).isEmpty()
+def test_large_and_small_groups_within_five_percent(spark):
+    sizes = {410: 25_000, 420: 300, 430: 1}
+    rows = None
+    for currency, n in sizes.items():
+        part = spark.range(2 * n).selectExpr(
+            f"concat('{currency}-', id % {n}) AS operation_id", "1L AS account_number_from",
+            "2L AS account_number_to", f"CAST({currency} AS DECIMAL(3,0)) AS currency_code",
+            "'x' AS country", "'done' AS status", "'t' AS transaction_type", "1L AS amount",
+            "TIMESTAMP_NTZ '2025-03-01 10:00:00' AS transaction_dt")
+        rows = part if rows is None else rows.union(part)
+    got = {r.currency_from: r.approx_operations
+           for r in sketches.approx_distinct_operations(rows).collect()}
+    assert set(got) == set(sizes)
+    assert all(abs(got[c] - n) <= 0.05 * n for c, n in sizes.items())
