@@ -9,7 +9,7 @@ whole texts of any length are read in one pass without listing their features.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,10 +71,9 @@ def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
                                          ["feature", "n"])
 
     rows = (texts.select("text").mapInArrow(count, "feature int, n long")
-            .groupBy("feature").agg(F.sum("n").alias("n")).collect())
+            .groupBy("feature").agg(F.sum("n").alias("n")).toArrow())
     found = np.zeros(FEATURES + 1)
-    for r in rows:
-        found[r.feature] = r.n
+    found[np.asarray(rows["feature"])] = np.asarray(rows["n"])
     return found[:-1], int(found[-1])
 
 
@@ -102,25 +101,42 @@ def fit_languages(examples: DataFrame, per_language: int = 1000) -> LanguageMode
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     sample = (examples.withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_language).select("text", F.col("lang").alias("label"))
-              .mapInArrow(_bags, "label string, features array<int>, shares array<float>")
-              .toArrow().combine_chunks())
-    if not sample.num_rows:
-        return None
-    names = sorted(set(sample["label"].to_pylist()))
-    labels = np.array([names.index(x) for x in sample["label"].to_pylist()])
+              .repartition(1).sortWithinPartitions(F.xxhash64("text"), "label"))
     weight = SCALE * (1 + np.log((1 + total) / (1 + found)))
-    sets = pa.concat_arrays(sample["features"].chunks)
-    features = np.asarray(sets.flatten())
-    shares = np.asarray(pa.concat_arrays(sample["shares"].chunks).flatten())
-    rows = linear.Sparse(features, shares * weight.astype(np.float32)[features],
-                         np.asarray(sets.offsets) - sets.offsets[0].as_py())
-    back = np.arange(len(labels)) % 5 == 4
-    fitted = linear.train(rows, labels, np.flatnonzero(~back), len(names), FEATURES, l1=0.05,
-                          l2=0.1)
-    heat = linear.temperature(linear.logits(rows, np.flatnonzero(back), fitted),
-                              labels[back]) if back.any() else 1.0
-    return LanguageModel(names, (fitted[:-1] * weight[:, None] / heat / 3).astype(np.float32),
-                         fitted[-1] / heat)
+    fitted = sample.mapInArrow(_fitter(weight), "languages array<string>, weights binary, "
+                                                "intercept array<double>").collect()
+    if not fitted:
+        return None
+    names, weights, intercept = fitted[0]
+    return LanguageModel(names, np.frombuffer(weights, np.float32).reshape(FEATURES, -1),
+                         np.array(intercept))
+
+
+def _fitter(weight: np.ndarray) -> Callable:
+    """Fit the bounded sample in one task; the driver only gets the weights."""
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bags = list(_bags(batches))
+        if not sum(b.num_rows for b in bags):
+            return
+        given = [x for b in bags for x in b.column("label").to_pylist()]
+        names = sorted(set(given))
+        labels = np.array([names.index(x) for x in given])
+        sets = pa.concat_arrays([b.column("features") for b in bags])
+        features = np.asarray(sets.flatten())
+        shares = np.concatenate([np.asarray(b.column("shares").flatten()) for b in bags])
+        rows = linear.Sparse(features, shares * weight.astype(np.float32)[features],
+                             np.asarray(sets.offsets))
+        back = np.arange(len(labels)) % 5 == 4
+        fitted = linear.train(rows, labels, np.flatnonzero(~back), len(names), FEATURES,
+                              l1=0.05, l2=0.1)
+        heat = linear.temperature(linear.logits(rows, np.flatnonzero(back), fitted),
+                                  labels[back]) if back.any() else 1.0
+        weights = (fitted[:-1] * weight[:, None] / heat / 3).astype(np.float32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([names], pa.list_(pa.string())), pa.array([weights.tobytes()], pa.binary()),
+             pa.array([(fitted[-1] / heat).tolist()], pa.list_(pa.float64()))],
+            ["languages", "weights", "intercept"])
+    return fit
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -58,19 +58,30 @@ def fit_toxicity(examples: DataFrame, per_class: int = 5000) -> np.ndarray:
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_class)
               .select("text", F.col("label").cast("int").alias("label"))
-              .mapInArrow(_sets, "label int, features array<int>").toArrow().combine_chunks())
-    if not sample.num_rows:
-        return np.zeros((1 << BITS) + 1)
-    sets = pa.concat_arrays(sample["features"].chunks)
-    features = np.asarray(sets.flatten())
-    offsets = np.append(0, np.cumsum(np.diff(np.asarray(sets.offsets))))
-    often = np.bincount(features, minlength=1 << BITS) >= 3
-    keep = often[features]
-    offsets = np.append(0, np.cumsum(keep))[offsets]
-    rows = linear.Sparse(features[keep], np.ones(keep.sum()), offsets)
-    weights = linear.train(rows, np.asarray(sample["label"]), np.arange(sample.num_rows), 2,
-                           1 << BITS, alpha=0.3, l1=1.5, l2=0.5)
-    return weights[:, 1] - weights[:, 0]
+              .repartition(1).sortWithinPartitions(F.xxhash64("text"), "label"))
+    fitted = sample.mapInArrow(_fit, "feature int, weight double").toArrow()
+    weights = np.zeros((1 << BITS) + 1)
+    weights[np.asarray(fitted["feature"])] = np.asarray(fitted["weight"])
+    return weights
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the bounded sample in one task; the driver only gets the weights that are not 0."""
+    parts = list(_sets(batches))
+    labels = np.concatenate([np.asarray(b.column("label")) for b in parts] or [np.zeros(0)])
+    if not len(labels):
+        return
+    sets = pa.concat_arrays([b.column("features") for b in parts])
+    features, offsets = np.asarray(sets.flatten()), np.asarray(sets.offsets)
+    keep = (np.bincount(features, minlength=1 << BITS) >= 3)[features]
+    rows = linear.Sparse(features[keep], np.ones(keep.sum(), np.float32),
+                         np.append(0, np.cumsum(keep))[offsets])
+    weights = linear.train(rows, labels, np.arange(len(labels)), 2, 1 << BITS, alpha=0.3, l1=1.5,
+                           l2=0.5)
+    weights = weights[:, 1] - weights[:, 0]
+    at = np.flatnonzero(weights)
+    yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(weights[at])],
+                                     ["feature", "weight"])
 
 
 def score_toxicity(documents: DataFrame, weights: np.ndarray) -> DataFrame:
