@@ -1,10 +1,10 @@
 """Remove lines that say the same as a line elsewhere, small edits aside.
 
 Lines are compared in lower case without ASCII punctuation. Equal ones count as one
-line; a SimHash fingerprint of its words stands for each. Fingerprints that differ in a
-few bits agree on one of a few blocks of bits and meet under that block's value. Only lines with such a neighbour fetch their text, and
-their edit similarity decides. Linked lines form groups; of each group the first line
-in document order stays.
+line; a SimHash fingerprint of its pairs of words stands for each. Fingerprints that
+differ in a few bits agree on one of a few blocks of bits and meet under that block's
+value. Only lines with such a neighbour fetch their text, and their edit similarity
+decides. Linked lines form groups; of each group the first line in document order stays.
 """
 
 from __future__ import annotations
@@ -20,26 +20,27 @@ from paymart.llm.simhash import in_bands, root_of
 from paymart.operators.graph import component_roots
 
 
-#: The bits of a half byte as four counters of 16 bits.
-_COUNTERS = np.array([sum((v >> (3 - k) & 1) << 16 * k for k in range(4)) for v in range(16)],
-                     np.uint64)
+#: The bits of a byte as eight counters of one byte.
+_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 
 
 def line_codes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """SimHash of each range of word hashes. Counters are exact up to 65535 words a line."""
+    """SimHash of each range of hashes, counted over stretches of at most 255 words."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    data = hashes.view(np.uint8)
-    halves = _COUNTERS[np.stack([data >> 4, data & 15], 1).reshape(-1, 16)]
-    halves = np.concatenate([halves, np.zeros((1, 16), np.uint64)])
-    cuts = np.stack([starts, ends], 1).ravel()
-    sums = np.add.reduceat(halves, cuts, axis=0)[::2].copy().view(np.uint16)
-    return np.packbits(2 * sums.astype(np.int32) > (ends - starts)[:, None],
-                       axis=1).view(np.uint64)[:, 0]
-
-
-def _lines(least: int, coded: bool) -> Callable:
-    """Number, hash and, if ``coded``, fingerprint of every line with ``least`` words or more."""
+    parts = (ends - starts + 254) // 255
+    first = np.cumsum(parts) - parts
+    at = np.repeat(starts - 255 * first, parts) + 255 * np.arange(parts.sum())
+    cuts = np.stack([at, np.minimum(at + 255, np.repeat(ends, parts))], 1).ravel()
+    bits = np.concatenate([_COUNTERS[hashes.view(np.uint8)].reshape(-1, 8),
+                           np.zeros((1, 8), np.uint64)])
+    sums = np.add.reduceat(bits, cuts, axis=0)[::2].copy().view(np.uint8)
+    ones = np.add.reduceat(sums, first, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > (ends - starts)[:, None], axis=1).view(np.uint64)[:, 0]
+
+
+def _lines(least: int) -> Callable:
+    """Number, hash and fingerprint of every line with ``least`` words or more."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, limit=1 << 20):
             data, offsets = tokens.raw(batch.column("text"))
@@ -49,15 +50,17 @@ def _lines(least: int, coded: bool) -> Callable:
             new = np.ones(len(rows) + 1, bool)
             new[1:-1] = (rows[1:] != rows[:-1]) | (line[1:] != line[:-1])
             cuts = np.flatnonzero(new)
+            # pairs of words: lines that share only frequent words stay far apart
+            pairs = tokens.mix(words.hashes + np.uint64(3) * np.roll(words.hashes, -1))
+            pairs[cuts[1:] - 1] = words.hashes[cuts[1:] - 1]
             long = np.diff(cuts) >= least
             start, end = cuts[:-1][long], cuts[1:][long]
-            codes = (line_codes(words.hashes, start, end) if coded
-                     else np.zeros(len(start), np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(rows[start])),
                  pa.array((line[start] - breaks[offsets[rows[start]]]).astype(np.int32)),
                  pa.array(tokens.Spans(words.hashes).between(start, end).view(np.int64)),
-                 pa.array(codes.view(np.int64))], ["id", "line", "hash", "fingerprint"])
+                 pa.array(line_codes(pairs, start, end).view(np.int64))],
+                ["id", "line", "hash", "fingerprint"])
     return find
 
 
@@ -210,11 +213,9 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
     texts = documents.select(tokens.document_key().alias("id"), "text",
                              F.struct(*others).alias("row"))
 
-    def lines(coded: bool) -> DataFrame:
-        return texts.select("id", "text").mapInArrow(
-            _lines(least_words, coded), "id long, line int, hash long, fingerprint long")
-
-    distinct = (lines(coded=True).groupBy("hash").agg(
+    lines = (texts.select("id", "text").mapInArrow(
+        _lines(least_words), "id long, line int, hash long, fingerprint long").checkpoint())
+    distinct = (lines.groupBy("hash").agg(
         F.min(F.struct("id", "line")).alias("first"), F.min("fingerprint").alias("fingerprint"),
         F.count(F.lit(1)).alias("n")).checkpoint())
 
@@ -238,7 +239,7 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
                 .withColumn("leader", F.coalesce("leader", "hash"))
                 .select("hash", F.min("first").over(group).alias("kept"),
                         F.sum("n").over(group).alias("total")).where("total > 1"))
-    drop = (lines(coded=False).drop("fingerprint").join(repeated, "hash")
+    drop = (lines.drop("fingerprint").join(repeated, "hash")
             .where("id <> kept.id OR line <> kept.line")
             .groupBy("id").agg(F.collect_set("line").alias("drop")))
     cut = texts.join(drop, "id", "left").select("row", "text", "drop")
