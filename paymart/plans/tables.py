@@ -154,7 +154,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, table: str,
 
     ``rows`` carries all table columns including ``part_date``. Days present in
     ``rows`` are overwritten in one write (dynamic partition overwrite); days of
-    ``days`` without rows are dropped, so they read back empty. Rows outside
+    ``days`` without rows are dropped after it, so a failed write loses no day. Rows outside
     ``days`` are ignored and other days are never touched.
     """
     days = sorted(set(days))
@@ -163,13 +163,13 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, table: str,
     columns = spark.table(table).columns
     src = rows.where(F.col(PART).isin(days)).select(*columns)
     written = {r[0] for r in src.select(PART).distinct().collect()}
-    for day in days:
-        if day not in written:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PART} = {day_literal(day)})")
     sort_keys = list(sort_keys)
     if sort_keys:
         src = src.repartitionByRange(PART, *sort_keys).sortWithinPartitions(PART, *sort_keys)
     src.write.insertInto(table, overwrite=True)
+    for day in days:
+        if day not in written:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PART} = {day_literal(day)})")
 
 
 def read_partition(spark: SparkSession, table: str, day: dt.date) -> DataFrame:
