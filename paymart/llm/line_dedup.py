@@ -1,25 +1,28 @@
 """Remove lines that say the same as a line elsewhere, small edits aside.
 
 Lines are compared in lower case without ASCII punctuation. Equal ones count as one
-line; a SimHash fingerprint of its pairs of words stands for each. Fingerprints that
-differ in a few bits agree on one of a few blocks of bits and meet under that block's
-value. Only lines with such a neighbour fetch their text, and their edit similarity
-decides. Linked lines form groups; of each group the first line in document order stays.
+line. An edited copy still has most runs of three words, so each line is filed under a
+few of its runs, chosen by hash and preferring long words, which are rare. Lines filed
+under one run are compared by SimHash fingerprints of their words and pairs of words.
+Only lines with a near neighbour fetch their text, and their edit similarity decides.
+Linked lines form groups; of each group the first line in document order stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from paymart.llm import tokens
-from paymart.llm.simhash import in_bands, root_of
+from paymart.llm.simhash import root_of
 from paymart.operators.graph import component_roots
 
-
+#: Words in a run, and the number of runs that a line is filed under.
+RUN_WORDS, RUNS = 3, 6
 #: The bits of a byte as eight counters of one byte.
 _COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 
@@ -39,8 +42,24 @@ def line_codes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return np.packbits(2 * ones > (ends - starts)[:, None], axis=1).view(np.uint64)[:, 0]
 
 
-def _lines(least: int) -> Callable:
-    """Number, hash and fingerprint of every line with ``least`` words or more."""
+def _runs(words: tokens.Words, spans: tokens.Spans, starts: np.ndarray, ends: np.ndarray
+          ) -> pa.Array:
+    """Per line, the hashes of up to ``RUNS`` runs of words. Which ones depends on the runs
+    alone, so lines that share most runs choose mostly the same."""
+    counts = np.maximum(ends - starts - RUN_WORDS + 1, 0)
+    first = np.cumsum(counts) - counts
+    owner = np.repeat(np.arange(len(starts)), counts)
+    at = np.arange(len(owner)) + np.repeat(starts - first, counts)
+    hashes = spans.windows(RUN_WORDS)[at]
+    letters = (words.ends[at + RUN_WORDS - 1] - words.starts[at]).astype(float)
+    order = np.argsort(owner + tokens.mix(hashes) / 2.0 ** 64 / letters ** 3)
+    chosen = order[np.arange(len(order)) - first[owner] < RUNS]
+    offsets = np.append(0, np.cumsum(np.minimum(counts, RUNS))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[chosen].view(np.int64)))
+
+
+def _lines(least_words: int) -> Callable:
+    """Number, hash, fingerprints and runs of every line with ``least_words`` words or more."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, limit=1 << 20):
             data, offsets = tokens.raw(batch.column("text"))
@@ -50,56 +69,58 @@ def _lines(least: int) -> Callable:
             new = np.ones(len(rows) + 1, bool)
             new[1:-1] = (rows[1:] != rows[:-1]) | (line[1:] != line[:-1])
             cuts = np.flatnonzero(new)
-            # pairs of words: lines that share only frequent words stay far apart
             pairs = tokens.mix(words.hashes + np.uint64(3) * np.roll(words.hashes, -1))
             pairs[cuts[1:] - 1] = words.hashes[cuts[1:] - 1]
-            long = np.diff(cuts) >= least
+            long = np.diff(cuts) >= least_words
             start, end = cuts[:-1][long], cuts[1:][long]
+            spans = tokens.Spans(words.hashes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(rows[start])),
                  pa.array((line[start] - breaks[offsets[rows[start]]]).astype(np.int32)),
-                 pa.array(tokens.Spans(words.hashes).between(start, end).view(np.int64)),
-                 pa.array(line_codes(pairs, start, end).view(np.int64))],
-                ["id", "line", "hash", "fingerprint"])
+                 pa.array(spans.between(start, end).view(np.int64)),
+                 pa.array(line_codes(words.hashes, start, end).view(np.int64)),
+                 pa.array(line_codes(pairs, start, end).view(np.int64)),
+                 _runs(words, spans, start, end)],
+                ["id", "line", "hash", "words", "pairs", "runs"])
     return find
 
 
 def _near(distance: int) -> Callable:
-    """Link the fingerprints of each band value that differ in ``distance`` bits or less.
+    """Clusters of the lines of each run whose fingerprints differ in ``distance`` bits or less.
 
-    Rows come sorted by band. Each is compared with the next one, then the one after it, and
-    so on while the band lasts, for all bands of a block of rows at once. Every fingerprint
-    is linked to the first that its links reach, so a band of variants of one line gives
-    one row for each.
+    Rows come sorted by run. Each is compared with the next one, then the one after it, and
+    so on while the run lasts, for all runs of a block of rows at once. A cluster is named by
+    its members, so the same lines meeting under several runs make one cluster.
     """
-    def link(bands: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-        parent, at, gap = np.arange(len(codes)), np.arange(len(codes)), 1
-        while len(at := at[at + gap < len(codes)]):
-            at = at[bands[at] == bands[at + gap]]
-            close = at[np.bitwise_count(codes[at] ^ codes[at + gap]) <= distance]
+    def link(runs: np.ndarray, lines: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+        parent, at, gap = np.arange(len(runs)), np.arange(len(runs)), 1
+        while len(at := at[at + gap < len(runs)]):
+            at = at[runs[at] == runs[at + gap]]
+            close = at[np.bitwise_count(codes[at] ^ codes[at + gap]).sum(axis=1) <= distance]
             low, high = close, close + gap
             while len(low):
                 a, b = root_of(parent, low), root_of(parent, high)
                 low, high = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
                 np.minimum.at(parent, high, low)
             gap += 1
-        root = root_of(parent, np.arange(len(codes)))
-        linked = root != np.arange(len(codes))
-        return pa.RecordBatch.from_arrays([pa.array(codes[linked].view(np.int64)),
-                                           pa.array(codes[root[linked]].view(np.int64))],
-                                          ["src", "dst"])
+        root = root_of(parent, np.arange(len(runs)))
+        names = np.zeros(len(runs), np.uint64)
+        np.add.at(names, root, tokens.mix(lines.view(np.uint64)))
+        some = np.bincount(root, minlength=len(runs))[root] > 1
+        return pa.RecordBatch.from_arrays([pa.array(names[root[some]].view(np.int64)),
+                                           pa.array(lines[some])], ["cluster", "hash"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, codes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        held = np.zeros((0, 4), np.int64)
         for batch in batches:
-            bands = np.concatenate([bands, np.asarray(batch.column("band"))])
-            codes = np.concatenate([codes, np.asarray(batch.column("fingerprint"))
-                                    .view(np.uint64)])
-            whole = int(np.searchsorted(bands, bands[-1])) if len(bands) else 0
+            held = np.concatenate([held, np.stack([np.asarray(batch.column(n)) for n in
+                                                   ("run", "hash", "words", "pairs")], 1)])
+            whole = int(np.searchsorted(held[:, 0], held[-1, 0])) if len(held) else 0
             if whole:
-                yield link(bands[:whole], codes[:whole])
-                bands, codes = bands[whole:], codes[whole:]
-        yield link(bands, codes)
+                yield link(held[:whole, 0], held[:whole, 1].copy(),
+                           held[:whole, 2:].copy().view(np.uint64))
+                held = held[whole:]
+        yield link(held[:, 0], held[:, 1].copy(), held[:, 2:].copy().view(np.uint64))
     return search
 
 
@@ -110,14 +131,14 @@ def _normal(line: str) -> str:
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The normalised text of the wanted lines of each document."""
     for batch in tokens.slices(batches):
-        found = [(w["cluster"], w["hash"], w["fingerprint"], _normal(lines[w["line"]]))
+        found = [(w["cluster"], w["hash"], w["words"], w["pairs"], _normal(lines[w["line"]]))
                  for text, wanted in zip(batch.column("text").to_pylist(),
                                          batch.column("wanted").to_pylist())
                  for lines in [text.split("\n")] for w in wanted]
-        columns = list(zip(*found)) or [()] * 4
+        columns = list(zip(*found)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(),) * 3 + (pa.string(),))],
-            ["cluster", "hash", "fingerprint", "body"])
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(),) * 4 + (pa.string(),))],
+            ["cluster", "hash", "words", "pairs", "body"])
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -139,42 +160,74 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+@lru_cache(1024)
+def _triples(text: str) -> set[str]:
+    return {text[i:i + 3] for i in range(len(text) - 2)}
+
+
+def _most_edits(a: str, b: str) -> int:
+    """An upper bound of the edit distance: words are matched in order, and where they differ
+    the next word tells whether one was replaced, left out or put in."""
+    x, y = [*a.split(" "), None], [*b.split(" "), None]
+    i = j = edits = 0
+    while i < len(x) - 1 and j < len(y) - 1:
+        if x[i] != y[j]:
+            if x[i + 1] != y[j + 1] and x[i + 1] == y[j]:
+                edits, i = edits + len(x[i]) + 1, i + 1
+                continue
+            if x[i + 1] != y[j + 1] and x[i] == y[j + 1]:
+                edits, j = edits + len(y[j]) + 1, j + 1
+                continue
+            edits += max(len(x[i]), len(y[j]))
+        i, j = i + 1, j + 1
+    return edits + sum(len(w) + 1 for w in x[i:-1] + y[j:-1])
+
+
 def alike(a: str, b: str, similarity: float) -> bool:
-    """Whether the edit distance is at most 1 - similarity of the longer text."""
+    """Whether the edit distance is at most 1 - similarity of the longer text.
+
+    Bounds settle most pairs. One edit changes at most three of a text's triples of
+    characters, so texts that differ in too many are not alike.
+    """
     size = max(len(a), len(b))
-    return size - edit_distance(a, b) >= similarity * size
+    if size - abs(len(a) - len(b)) < similarity * size:
+        return False
+    if size - _most_edits(a, b) >= similarity * size:
+        return True
+    return (size - len(_triples(a) - _triples(b)) / 3 >= similarity * size
+            and size - edit_distance(a, b) >= similarity * size)
 
 
 def _verify(distance: int, similarity: float) -> Callable:
-    """Per cluster of near fingerprints: (hash, leader) of the lines whose texts are alike by
+    """Per cluster of near fingerprints: links from lines to the first whose text is alike by
     steps. Lines already joined are not compared again, so a cluster of variants of one
     line costs about one comparison for each."""
 
-    def groups(rows: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
-        codes = np.array([r[1] for r in rows], np.int64).view(np.uint64)
+    def groups(rows: list[tuple[int, int, int, str]]) -> Iterator[tuple[int, int]]:
+        codes = np.array([r[1:3] for r in rows], np.int64).view(np.uint64)
         leader = np.arange(len(rows))
         for i in range(1, len(rows)):
-            near = np.flatnonzero(np.bitwise_count(codes[:i] ^ codes[i]) <= distance)
+            near = np.flatnonzero(np.bitwise_count(codes[:i] ^ codes[i]).sum(axis=1) <= distance)
             while len(near):
                 j = near[0]
-                if alike(rows[i][2], rows[j][2], similarity):
+                if alike(rows[i][3], rows[j][3], similarity):
                     low, high = sorted((leader[i], leader[j]))
                     leader[:i + 1][leader[:i + 1] == high] = low
                     near = near[leader[near] != low]
                 else:
                     near = near[1:]
-        return ((rows[i][0], rows[k][0]) for i, k in enumerate(leader.tolist()))
+        return ((rows[i][0], rows[k][0]) for i, k in enumerate(leader.tolist()) if i != k)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
             pairs = list(groups(held))
             return pa.RecordBatch.from_arrays(
-                [pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["hash", "leader"])
+                [pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["src", "dst"])
 
         cluster, held = None, []
         for batch in batches:
             for c, *row in zip(*(batch.column(n).to_pylist() for n in
-                                 ("cluster", "hash", "fingerprint", "body"))):
+                                 ("cluster", "hash", "words", "pairs", "body"))):
                 if c != cluster and held:
                     yield flush()
                     held = []
@@ -199,47 +252,49 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row", "text", "n_removed"])
 
 
-def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: int = 3,
+def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: int = 40,
                         similarity: float = 0.8) -> DataFrame:
     """The documents with their repeated lines taken out of ``text``, and ``n_removed``.
 
-    Lines under ``least_words`` words stay. Every document stays, even if no line of it
-    does; the first line of a group is the one with the smallest doc_id, then line number.
-    Null texts stay null. Rows without an id come last; equal rows with one id are
-    treated as one document and keep the same lines. Other columns pass through, but for
-    those named n_removed, which is replaced.
+    Lines under ``least_words`` words stay. Lines are compared in full if at most ``distance`` of the 128 bits of
+    their fingerprints differ. Every document stays, even if no line of it does; the first
+    line of a group is the one with the smallest doc_id, then line number. Null texts stay
+    null. Rows without an id come last; equal rows with one id are treated as one document
+    and keep the same lines. Other columns pass through, but for those named n_removed,
+    which is replaced.
     """
     others = [c for c in documents.columns if c not in ("text", "n_removed")]
     texts = documents.select(tokens.document_key().alias("id"), "text",
                              F.struct(*others).alias("row"))
 
     lines = (texts.select("id", "text").mapInArrow(
-        _lines(least_words), "id long, line int, hash long, fingerprint long").checkpoint())
+        _lines(least_words),
+        "id long, line int, hash long, words long, pairs long, runs array<long>").checkpoint())
     distinct = (lines.groupBy("hash").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.min("fingerprint").alias("fingerprint"),
-        F.count(F.lit(1)).alias("n")).checkpoint())
-
-    codes = distinct.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("lines"))
-    roots = component_roots(in_bands(codes.select("fingerprint"), distance)
-                            .mapInArrow(_near(distance), "src long, dst long"))
-    clusters = (codes.join(roots, codes.fingerprint == roots.v, "left")
-                .where("lines > 1 OR root IS NOT NULL")
-                .select("fingerprint", F.coalesce("root", "fingerprint").alias("cluster")))
-    wanted = (distinct.join(clusters, "fingerprint")
+        F.min(F.struct("id", "line", "words", "pairs", "runs")).alias("first"),
+        F.count(F.lit(1)).alias("n"))
+        .select("hash", F.struct("first.id", "first.line").alias("first"), "first.words",
+                "first.pairs", "first.runs", "n").checkpoint())
+
+    clusters = (distinct.select(F.explode("runs").alias("run"), "hash", "words", "pairs")
+                .repartition("run").sortWithinPartitions("run")
+                .mapInArrow(_near(distance), "cluster long, hash long").distinct())
+    wanted = (distinct.join(clusters, "hash")
               .groupBy(F.col("first.id").alias("id"))
               .agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "hash",
-                                           "fingerprint", "cluster")).alias("wanted")))
+                                           "words", "pairs", "cluster")).alias("wanted")))
     # both joins read the same columns of the texts: one shuffle
-    leaders = (texts.join(wanted, "id").select("text", "row", "wanted")
-               .mapInArrow(_fetch, "cluster long, hash long, fingerprint long, body string")
-               .repartition("cluster").sortWithinPartitions("cluster")
-               .mapInArrow(_verify(distance, similarity), "hash long, leader long"))
+    links = (texts.join(wanted, "id").select("text", "row", "wanted")
+             .mapInArrow(_fetch, "cluster long, hash long, words long, pairs long, body string")
+             .repartition("cluster").sortWithinPartitions("cluster")
+             .mapInArrow(_verify(distance, similarity), "src long, dst long"))
+    roots = component_roots(links)
     group = Window.partitionBy("leader")
-    repeated = (distinct.join(leaders, "hash", "left")
-                .withColumn("leader", F.coalesce("leader", "hash"))
+    repeated = (distinct.join(roots, distinct.hash == roots.v, "left")
+                .withColumn("leader", F.coalesce("root", "hash"))
                 .select("hash", F.min("first").over(group).alias("kept"),
                         F.sum("n").over(group).alias("total")).where("total > 1"))
-    drop = (lines.drop("fingerprint").join(repeated, "hash")
+    drop = (lines.select("id", "line", "hash").join(repeated, "hash")
             .where("id <> kept.id OR line <> kept.line")
             .groupBy("id").agg(F.collect_set("line").alias("drop")))
     cut = texts.join(drop, "id", "left").select("row", "text", "drop")

@@ -131,6 +131,31 @@ def test_lines_with_a_small_edit_are_joined(spark):
     assert got == {1: 0, 2: 1, 3: got[3]} and got[3] in (0, 1)
 
 
+def test_lines_with_one_edited_word_are_joined_at_every_length(spark):
+    rng = random.Random(3)
+    lines, edited = [], []
+    for k in range(530):
+        words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(8 + k % 53)]
+        at, new = rng.randrange(len(words)), "".join(rng.choices("klmnop", k=5))
+        lines.append(" ".join(words))
+        edited.append(" ".join(words[:at] + [[new], [], [words[at], new]][k % 3] + words[at + 1:]))
+    expected = [max(len(a), len(b)) * 0.2 >= line_dedup.edit_distance(a, b)
+                for a, b in zip(lines, edited)]
+    df = spark.createDataFrame([*enumerate(lines), *enumerate(edited, len(lines))],
+                               "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert not any(got[i] for i in range(len(lines)))
+    assert sum(expected) > 500
+    assert [got[i + len(lines)] == 1 for i in range(len(lines))] == expected
+
+
+def test_bound_of_edits_is_never_below_the_distance():
+    rng = random.Random(5)
+    for _ in range(2000):
+        a, b = (" ".join(rng.choices(["a", "bc", "def", "bd"], k=rng.randint(0, 7))) for _ in "ab")
+        assert line_dedup._most_edits(a, b) >= line_dedup.edit_distance(a, b)
+
+
 def test_odd_rows_and_empty_tables(corpus, corpus_rows, no_documents):
     lines = line_dedup.drop_repeated_lines(corpus)
     assert lines.columns == [*corpus.columns, "n_removed"] and lines.count() == len(corpus_rows)
