@@ -5,8 +5,7 @@ task, and each training passage is a query against it. Items are grouped in bloc
 and for each term the index knows the most it can add to any item of a block. Only
 blocks whose best possible score reaches the threshold are scored exactly, so nearly
 all passages are passed over after one sum. Every item above the threshold is
-retrieved, then checked: the passage must hold most of the word sequences of the item's
-question and of its answer.
+retrieved, then checked: the passage must hold most of the item's word sequences.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ PART_WORDS = 64
 BLOCK_ITEMS = 8
 SHARD_ITEMS = 20_000
 SHINGLE = 5
-ANSWER_SHARE = 0.2
 
 
 @dataclass
@@ -141,23 +139,21 @@ def search(index: ItemIndex, words: tokens.Words, threshold: float
     return start[key // parts], key % parts, score
 
 
-def _overlaps(index: ItemIndex, item: int, words: tokens.Words, start: int, row: int
-              ) -> tuple[float, float]:
-    """Shares of the item's question and answer sequences that stand around the passage."""
+def _overlap(index: ItemIndex, item: int, words: tokens.Words, start: int, row: int) -> float:
+    """Share of the item's word sequences that stand around the passage."""
     wanted, width = index.shingles[item], index.widths[item]
     reach = len(wanted) + width
     a = max(words.first[row], start - reach)
     b = min(words.first[row + 1], start + 2 * PART_WORDS + reach)
     at = np.arange(a, b - width + 1)
-    held = np.isin(wanted, tokens.Spans(words.hashes[a:b]).between(at - a, at - a + width))
-    cut = min(len(held) - 1, int(len(held) * (1 - ANSWER_SHARE)))
-    return float(held[:cut].mean() if cut else held.mean()), float(held[cut:].mean())
+    return float(np.isin(wanted, tokens.Spans(words.hashes[a:b])
+                         .between(at - a, at - a + width)).mean())
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
                          overlap: float = 0.8) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, id, item_id, score, and
-    the shares of the item's question and answer (its last fifth) that the document holds.
+    overlap, the share of the item's word sequences that the document holds.
 
     Words are compared in lower case without ASCII punctuation, overlap in runs of five
     words. Null and empty texts match nothing. The index is built from ``SHARD_ITEMS`` items
@@ -166,8 +162,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
     spark = documents.sparkSession
     texts = documents.select(tokens.document_key().alias("id"),
                              F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = ("doc_id long, id long, item_id long, score double, question double, "
-              "answer double")
+    schema = "doc_id long, id long, item_id long, score double, overlap double"
     items = benchmark.where(F.col("text").rlike("[A-Za-z0-9\\x{80}-\\x{10FFFF}]"))
     shards = max(1, -(-items.count() // SHARD_ITEMS))
     out = spark.createDataFrame([], schema)
@@ -193,13 +188,13 @@ def _matcher(items: pa.Table, threshold: float, overlap: float):
                 for start, part, score in zip(*(x.tolist() for x in
                                                 search(index, words, threshold))):
                     row, item = int(rows[start]), int(index.item[part])
-                    shares = _overlaps(index, item, words, start, row)
-                    if min(shares) >= overlap:
-                        best[row, item] = max(best.get((row, item), (0,)), (score, *shares))
+                    share = _overlap(index, item, words, start, row)
+                    if share >= overlap:
+                        best[row, item] = max(best.get((row, item), (0,)), (score, share))
             at = pa.array([row for row, _ in best], pa.int64())
-            found = [pa.array([v[k] for v in best.values()], pa.float64()) for k in range(3)]
+            found = [pa.array([v[k] for v in best.values()], pa.float64()) for k in range(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(at), batch.column("id").take(at),
                  pa.array([names[item] for _, item in best], pa.int64()), *found],
-                ["doc_id", "id", "item_id", "score", "question", "answer"])
+                ["doc_id", "id", "item_id", "score", "overlap"])
     return match
