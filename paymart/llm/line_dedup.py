@@ -58,12 +58,13 @@ def _runs(words: tokens.Words, spans: tokens.Spans, starts: np.ndarray, ends: np
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[chosen].view(np.int64)))
 
 
-def _lines(least_words: int) -> Callable:
-    """Number, hash, fingerprints and runs of every line with ``least_words`` words or more."""
+def _lines(least_words: int, least_bytes: int) -> Callable:
+    """Number and hash of every line that is long enough, with the fingerprints and runs of
+    those with ``least_words`` words or more."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, limit=1 << 20):
             data, offsets = tokens.raw(batch.column("text"))
-            words = tokens.words(tokens.FOLD[data], offsets)
+            words = tokens.words(tokens.FOLD[data], offsets, wide=True)
             breaks = np.append(0, np.cumsum(data == 10))
             rows, line = words.rows, breaks[words.starts]
             new = np.ones(len(rows) + 1, bool)
@@ -71,7 +72,8 @@ def _lines(least_words: int) -> Callable:
             cuts = np.flatnonzero(new)
             pairs = tokens.mix(words.hashes + np.uint64(3) * np.roll(words.hashes, -1))
             pairs[cuts[1:] - 1] = words.hashes[cuts[1:] - 1]
-            long = np.diff(cuts) >= least_words
+            size = np.diff(np.append(0, np.cumsum(words.ends - words.starts))[cuts])
+            long = (np.diff(cuts) >= least_words) | (size >= least_bytes)
             start, end = cuts[:-1][long], cuts[1:][long]
             spans = tokens.Spans(words.hashes)
             yield pa.RecordBatch.from_arrays(
@@ -80,7 +82,7 @@ def _lines(least_words: int) -> Callable:
                  pa.array(spans.between(start, end).view(np.int64)),
                  pa.array(line_codes(words.hashes, start, end).view(np.int64)),
                  pa.array(line_codes(pairs, start, end).view(np.int64)),
-                 _runs(words, spans, start, end)],
+                 _runs(words, spans, start, np.where(end - start >= least_words, end, start))],
                 ["id", "line", "hash", "words", "pairs", "runs"])
     return find
 
@@ -253,10 +255,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: int = 40,
-                        similarity: float = 0.8) -> DataFrame:
+                        similarity: float = 0.8, least_bytes: int = 16) -> DataFrame:
     """The documents with their repeated lines taken out of ``text``, and ``n_removed``.
 
-    Lines under ``least_words`` words stay. Lines are compared in full if at most ``distance`` of the 128 bits of
+    Lines with fewer than ``least_words`` words stay unless they have ``least_bytes`` bytes
+    without spaces and equal another line. Characters of scripts such as Chinese or Thai
+    count as words. Lines are compared in full if at most ``distance`` of the 128 bits of
     their fingerprints differ. Every document stays, even if no line of it does; the first
     line of a group is the one with the smallest doc_id, then line number. Null texts stay
     null. Rows without an id come last; equal rows with one id are treated as one document
@@ -268,7 +272,7 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, distance: in
                              F.struct(*others).alias("row"))
 
     lines = (texts.select("id", "text").mapInArrow(
-        _lines(least_words),
+        _lines(least_words, least_bytes),
         "id long, line int, hash long, words long, pairs long, runs array<long>").checkpoint())
     distinct = (lines.groupBy("hash").agg(
         F.min(F.struct("id", "line", "words", "pairs", "runs")).alias("first"),

@@ -114,8 +114,9 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Split all texts into words and hash each word."""
+def words(data: np.ndarray, offsets: np.ndarray, wide: bool = False) -> Words:
+    """Split all texts into words and hash each word. With ``wide``, characters of three
+    bytes or more begin a word, as their scripts often put no space between words."""
     inside = np.zeros(len(data) + 1, bool)
     np.logical_not(_SPACE[data], out=inside[:-1])
     begins, stops = inside.copy(), inside.copy()
@@ -123,6 +124,9 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     stops[:-1] &= ~inside[1:]
     cuts = offsets[:-1]
     begins[cuts] |= inside[cuts]
+    if wide:
+        cuts = np.append(cuts, np.flatnonzero(data >= 0xE0))
+        begins[cuts] |= inside[cuts]
     cuts = cuts[cuts > 0] - 1
     stops[cuts] |= inside[cuts]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1

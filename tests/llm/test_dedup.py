@@ -156,6 +156,17 @@ def test_bound_of_edits_is_never_below_the_distance():
         assert line_dedup._most_edits(a, b) >= line_dedup.edit_distance(a, b)
 
 
+def test_short_lines_and_lines_without_spaces_are_deduplicated(spark):
+    # made-up boilerplate
+    chinese, thai = "版权所有未经许可不得转载本站内容", "สงวนลิขสิทธิ์ห้ามคัดลอกเนื้อหา"
+    rows = [(1, f"{chinese}\n{thai}\nAlle Rechte vorbehalten\nRead on"),
+            (2, f"{thai}\nnew\n{chinese}\nAlle Rechte vorbehalten.\nRead on"),
+            (3, chinese.replace("许", "准"))]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == {
+        1: (rows[0][1], 0), 2: ("new\nRead on", 3), 3: ("", 1)}
+
+
 def test_odd_rows_and_empty_tables(corpus, corpus_rows, no_documents):
     lines = line_dedup.drop_repeated_lines(corpus)
     assert lines.columns == [*corpus.columns, "n_removed"] and lines.count() == len(corpus_rows)
