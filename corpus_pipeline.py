@@ -29,20 +29,30 @@ def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The stored rows with a ``_row`` key of their own, as ids may be null or repeated."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = (groups.where("doc_id = component_id OR component_id IS NULL")
-             .select(F.col("doc_id").alias("_first")).distinct())
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    """Keep one row of each group of near duplicates: the smallest doc_id, nulls last."""
+    rows = _keyed(docs)
+    groups = (simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("_row"), "component_id"))
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
+                  .alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.find_benchmark_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks.withColumnRenamed("doc_id", "_leak"),
-                     F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    rows = _keyed(docs)
+    leaks = decontamination.find_benchmark_items(
+        rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return (rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti")
+            .select(*docs.columns))
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
