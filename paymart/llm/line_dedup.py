@@ -209,7 +209,9 @@ def _verify(distance: int, similarity: float) -> Callable:
         codes = np.array([r[1:3] for r in rows], np.int64).view(np.uint64)
         leader = np.arange(len(rows))
         for i in range(1, len(rows)):
-            near = np.flatnonzero(np.bitwise_count(codes[:i] ^ codes[i]).sum(axis=1) <= distance)
+            apart = np.bitwise_count(codes[:i] ^ codes[i]).sum(axis=1)
+            # the nearest first: it is the likeliest to be alike and settles its whole group
+            near = np.argsort(apart, kind="stable")[:np.count_nonzero(apart <= distance)]
             while len(near):
                 j = near[0]
                 if alike(rows[i][3], rows[j][3], similarity):
