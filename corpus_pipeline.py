@@ -23,17 +23,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where("lang_pred <> 'und' AND score >= 0.5").select(*docs.columns)
 
 
-def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that an earlier document has; the documents stay."""
-    kept = line_dedup.drop_repeated_lines(docs).drop("n_removed")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     """The stored rows with a ``_row`` key of their own, as ids may be null or repeated."""
     return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
+def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out lines that a document stored earlier has; the documents stay."""
+    rows = _keyed(docs).withColumnRenamed("doc_id", "_id").withColumnRenamed("_row", "doc_id")
+    kept = line_dedup.drop_repeated_lines(rows).drop("doc_id").withColumnRenamed("_id", "doc_id")
+    return (kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+            .select(*docs.columns))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the smallest doc_id, nulls last."""
     rows = _keyed(docs)

@@ -23,3 +23,14 @@ def test_stages_decide_by_row(spark, tmp_path):
         str(tmp_path / "benchmark.parquet"))
     clean = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()
     assert sorted(map(str, map(tuple, clean))) == sorted(map(str, rows[4:]))
+
+
+def test_lines_of_documents_with_one_id_are_kept_apart(spark, tmp_path):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, 20) for _ in range(3))
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame([(5, f"{a}\n{b}", 0), (5, f"{c}\n{a}", 0), (None, b, 0)],
+                          "doc_id long, text string, n_chars long").coalesce(1).write.parquet(path)
+    got = corpus_pipeline.unique_lines(spark, spark.read.parquet(path), str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (5, f"{a}\n{b}", len(a) + len(b) + 1), (5, c, len(c)), (None, "", 0)]))
