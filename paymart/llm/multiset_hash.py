@@ -15,7 +15,6 @@ how much they do not share.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +61,12 @@ def _sign_sums(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(place, sign, (len(offsets) - 1) * SIGNS).astype(np.int64).reshape(-1, SIGNS)
 
 
-def _hash_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in columns:
-        parts = []
-        for batch in tokens.slices(iter([pa.RecordBatch.from_arrays([column], ["text"])])):
-            data, offsets = tokens.raw(batch.column("text"))
-            parts.append(_packed(_exact_sums(data.tobytes(), offsets),
-                                 _sign_sums(data, offsets)))
-        yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+def _hash_texts(column: pa.Array) -> pa.Array:
+    parts = []
+    for batch in tokens.slices(iter([pa.RecordBatch.from_arrays([column], ["text"])])):
+        data, offsets = tokens.raw(batch.column("text"))
+        parts.append(_packed(_exact_sums(data.tobytes(), offsets), _sign_sums(data, offsets)))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
 
 def _packed(exact: np.ndarray, signs: np.ndarray) -> pa.Array:
@@ -87,21 +84,19 @@ def _parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows[:, :32].copy().view("<u8"), rows[:, 32:].copy().view("<i2")
 
 
-def _change(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    for stored, added, removed in columns:
-        (a, x), (b, y), (c, z) = _parts(stored), _parts(added), _parts(removed)
-        yield _packed(a + b - c, x + y - z)
+def _change(stored: pa.Array, added: pa.Array, removed: pa.Array) -> pa.Array:
+    (a, x), (b, y), (c, z) = _parts(stored), _parts(added), _parts(removed)
+    return _packed(a + b - c, x + y - z)
 
 
-def _compare(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for left, right in columns:
-        (a, x), (b, y) = _parts(left), _parts(right)
-        apart = ((x - y).astype(float) ** 2).sum(axis=1)
-        total = (x.astype(float) ** 2).sum(axis=1) + (y.astype(float) ** 2).sum(axis=1)
-        near = np.clip(1 - apart / np.maximum(total, 1), 0, 1)
-        equal = (a == b).all(axis=1) & (apart == 0)
-        # without any word there is nothing in common but equality
-        yield pa.array(np.where(equal, 1.0, np.where(total > 0, near, 0.0)))
+def _compare(left: pa.Array, right: pa.Array) -> pa.Array:
+    (a, x), (b, y) = _parts(left), _parts(right)
+    apart = ((x - y).astype(float) ** 2).sum(axis=1)
+    total = (x.astype(float) ** 2).sum(axis=1) + (y.astype(float) ** 2).sum(axis=1)
+    near = np.clip(1 - apart / np.maximum(total, 1), 0, 1)
+    equal = (a == b).all(axis=1) & (apart == 0)
+    # without any word there is nothing in common but equality
+    return pa.array(np.where(equal, 1.0, np.where(total > 0, near, 0.0)))
 
 
 def fingerprint(text: Column | str) -> Column:
