@@ -32,11 +32,6 @@ from paymart.sources import tables as sources
 
 log = logging.getLogger(__name__)
 
-# Logical date of a run when the caller gives none, and the default backfill range.
-DEFAULT_RUN_DAY = dt.date(2025, 4, 10)
-DEFAULT_BACKFILL_START = dt.date(2025, 3, 1)
-DEFAULT_BACKFILL_END = dt.date(2025, 5, 31)
-
 DAY_COLUMN = {T.TRANSACTIONS: "transaction_dt", T.CURRENCIES: "date_update"}
 COLUMNS = {T.TRANSACTIONS: landing.TRANSACTION_COLUMNS, T.CURRENCIES: landing.CURRENCY_COLUMNS}
 TABLES = (T.CURRENCIES, T.TRANSACTIONS)
@@ -81,49 +76,40 @@ def record_rejects(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table
         spark.catalog.dropTempView(view)
 
 
-def deliveries_for(lines: DataFrame, first: dt.date, last: dt.date,
-                   max_days_late: int) -> DataFrame:
-    """Lines of files that can hold rows of days ``first``..``last`` when rows arrive
-    at most ``max_days_late`` days late: files dated (by the day in their name)
-    from ``first`` to ``last + max_days_late``, and files without a day in their
-    name. The cut is on the file name alone, so it happens before any parsing."""
-    delivered = landing.delivery_day()
-    return lines.where(delivered.isNull() | delivered.between(
-        F.lit(first), F.lit(last + dt.timedelta(days=max_days_late))))
-
-
-def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,
-              day: dt.date, swap_and_drop: bool = True,
-              max_days_late: int | None = None) -> str:
-    """Replace staging's day ``day`` of ``table`` with the good landing rows of that day.
-
-    Returns the staging table. With ``swap_and_drop=False`` the job stops after
-    filling the scratch table and returns its name, leaving staging untouched
-    (for inspecting a load before it goes live). By default every routed file
-    is read, since a row may arrive in any later delivery; ``max_days_late``
-    opts into reading only deliveries that can hold the day (see
-    :func:`deliveries_for`), which keeps a daily run from growing with the
-    whole landing history. The quarantine then covers those deliveries only.
-    """
-    if max_days_late is not None:
-        lines = deliveries_for(lines, day, day, max_days_late)
-    target = wh.table("staging", table)
-    scratch = T.clone_table(spark, target, f"{target}_{T.day_key(day)}_{unique_suffix()}")
-    keep = False
+def fill_scratch(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,
+                 day: dt.date) -> str:
+    """Parse the landing lines and store the good rows of ``day`` in a new scratch table, a
+    clone of staging's, for a look before they go live. Returns its name."""
+    scratch = T.clone_table(spark, wh.table("staging", table),
+                            f"{wh.table('staging', table)}_{T.day_key(day)}_{unique_suffix()}")
     parsed = day_and_rejects(lines, table, day, day)
     try:
         T.insert_select(spark, good_rows(lines, table, parsed), scratch)
         record_rejects(spark, wh, lines, table, parsed)
-        if not swap_and_drop:
-            keep = True
-            return scratch
-        T.replace_partition(spark, T.read_partition(spark, scratch, day).drop(T.PART),
-                            target, day, T.SORT_KEYS[table])
-        return target
+    except Exception:
+        T.drop_table(spark, scratch)
+        raise
     finally:
         parsed.unpersist()
-        if not keep:
-            T.drop_table(spark, scratch)
+    return scratch
+
+
+def put_live(spark: SparkSession, wh: T.Warehouse, scratch: str, table: str,
+             day: dt.date) -> None:
+    """Replace staging's ``day`` with the scratch table's, which is then dropped."""
+    T.replace_partition(spark, T.read_partition(spark, scratch, day).drop(T.PART),
+                        wh.table("staging", table), day, T.SORT_KEYS[table])
+    T.drop_table(spark, scratch)
+
+
+def stage_day(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,
+              day: dt.date) -> None:
+    """Replace staging's day ``day`` of ``table`` with the good rows of that day in ``lines``.
+
+    Every line given is parsed, since a row may arrive in any later file. A daily run that
+    should only parse what is new uses :func:`paymart.plans.deliveries.stage_day`.
+    """
+    put_live(spark, wh, fill_scratch(spark, wh, lines, table, day), table, day)
 
 
 def stage_days(spark: SparkSession, wh: T.Warehouse, lines: DataFrame, table: str,
@@ -252,69 +238,73 @@ def new_warehouse(spark: SparkSession) -> T.Warehouse:
 
 # --- jobs over a folder of stored tables ----------------------------------------------
 
-def stage_transactions_day(spark: SparkSession, data_dir: str,
-                           day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+def stage_transactions_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """Stage day ``day`` of transactions from all landing files; returns that partition."""
     wh = new_warehouse(spark)
     stage_day(spark, wh, sources.landing_files(spark, data_dir), T.TRANSACTIONS, day)
     return T.read_partition(spark, wh.table("staging", T.TRANSACTIONS), day)
 
 
-def stage_currencies_day(spark: SparkSession, data_dir: str,
-                         day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+def stage_currencies_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """Stage day ``day`` of rates from all landing files; returns that partition."""
     wh = new_warehouse(spark)
     stage_day(spark, wh, sources.landing_files(spark, data_dir), T.CURRENCIES, day)
     return T.read_partition(spark, wh.table("staging", T.CURRENCIES), day)
 
 
-def promote_transactions_day(spark: SparkSession, data_dir: str,
-                             day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+def promote_transactions_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """Promote day ``day`` of stored payments from staging to core; returns core's day."""
     wh = new_warehouse(spark)
-    rewrite_table(spark, sources.payments(spark, data_dir),
-                  wh.table("staging", T.TRANSACTIONS), T.TRANSACTIONS)
+    stored = sources.payments(spark, data_dir).where(C.on_day(DAY_COLUMN[T.TRANSACTIONS], day))
+    T.replace_partition(spark, stored, wh.table("staging", T.TRANSACTIONS), day, T.SORT_KEYS[T.TRANSACTIONS])
     promote_day(spark, wh, T.TRANSACTIONS, day)
     return T.read_partition(spark, wh.table("core", T.TRANSACTIONS), day)
 
 
-def promote_currencies_day(spark: SparkSession, data_dir: str,
-                           day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+def promote_currencies_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """Promote day ``day`` of stored rates from staging to core; returns core's day."""
     wh = new_warehouse(spark)
-    rewrite_table(spark, sources.fx_rates(spark, data_dir),
-                  wh.table("staging", T.CURRENCIES), T.CURRENCIES)
+    stored = sources.fx_rates(spark, data_dir).where(C.on_day(DAY_COLUMN[T.CURRENCIES], day))
+    T.replace_partition(spark, stored, wh.table("staging", T.CURRENCIES), day, T.SORT_KEYS[T.CURRENCIES])
     promote_day(spark, wh, T.CURRENCIES, day)
     return T.read_partition(spark, wh.table("core", T.CURRENCIES), day)
 
 
-def import_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+def import_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """Stage and promote day ``day`` of rates and transactions; row counts per layer."""
     wh = new_warehouse(spark)
     run_day(spark, wh, sources.landing_files(spark, data_dir), day)
     return day_counts(spark, wh, ["staging", "core"], [day])
 
 
-def backfill_day_range(spark: SparkSession, data_dir: str,
-                       first: dt.date = DEFAULT_BACKFILL_START,
-                       last: dt.date = DEFAULT_BACKFILL_END) -> DataFrame:
+def backfill_day_range(spark: SparkSession, data_dir: str, first: dt.date,
+                       last: dt.date) -> DataFrame:
     """Import every day from ``first`` to ``last``; core row counts per table and day."""
     wh = new_warehouse(spark)
     days = run_days(spark, wh, sources.landing_files(spark, data_dir), first, last)
     return day_counts(spark, wh, ["core"], days).drop("layer")
 
 
-def daily_import_and_mart(spark: SparkSession, data_dir: str,
-                          day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
-    """Import day ``day`` into a core holding the stored payments and rates, then
-    rebuild and publish the mart over the updated core; returns the mart."""
+def daily_import_and_mart(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """Import day ``day`` into core, then rebuild and publish the mart over that day and the
+    stored payments and rates of all others; returns the mart."""
     wh = new_warehouse(spark)
-    load_core(spark, wh, sources.payments(spark, data_dir), sources.fx_rates(spark, data_dir))
     run_day(spark, wh, sources.landing_files(spark, data_dir), day)
-    refresh_mart(spark, wh)
+    stored = {T.TRANSACTIONS: sources.payments(spark, data_dir),
+              T.CURRENCIES: sources.fx_rates(spark, data_dir)}
+    core = [with_day_replaced(rows, T.read_partition(spark, wh.table("core", table), day),
+                              DAY_COLUMN[table], day) for table, rows in stored.items()]
+    T.publish_mart(spark, wh, mart.global_metrics(*core))
     return T.read_mart(spark, wh)
 
 
+def with_day_replaced(stored: DataFrame, rows: DataFrame, ts: str, day: dt.date) -> DataFrame:
+    """``stored`` with ``rows`` in place of its own rows of ``day``; only reads are combined,
+    so no other day is written again."""
+    others = stored.where(F.col(ts).isNull() | ~C.on_day(ts, day))
+    return others.unionByName(rows.select(*stored.columns))
+
+
 def global_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mart over the stored payments and rates and publish it; returns it."""
     wh = new_warehouse(spark)
@@ -323,8 +313,7 @@ def global_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_mart(spark, wh)
 
 
-def global_metrics_day_upsert(spark: SparkSession, data_dir: str,
-                              day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+def global_metrics_day_upsert(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """Recompute day ``day`` and merge it into the stored mart; returns the stored mart."""
     wh = new_warehouse(spark)
     T.publish_mart(spark, wh, sources.mart_snapshot(spark, data_dir), check_key=False)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import activity, graph, mart, operations, quality, rates, risk, sketches
+from paymart.operators import (activity, balances, disputes, graph, history, mart, operations,
+                               quality, rates, risk, sketches)
 from paymart.sources import tables
 
 
@@ -199,3 +200,19 @@ def blocked_transaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross rates compared with the product of their two legs through 420."""
     return rates.rate_cross_check(tables.fx_rates(spark, data_dir))
+
+
+def account_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, currency and day: money received and sent, and the running balance."""
+    return balances.daily_balance(tables.payments(spark, data_dir))
+
+
+def trace_disputed_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged-back transfers and the later ones that their money may have moved on by."""
+    return disputes.trace_disputed(spark, tables.payments(spark, data_dir))
+
+
+def mart_day_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publish and mart key: the metrics then stored, and what the publish changed."""
+    return history.mart_history(tables.mart_publishes(spark, data_dir),
+                                tables.mart_published_rows(spark, data_dir))

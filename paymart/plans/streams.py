@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart import schemas
-from paymart.session import unique_location
+from paymart.session import make_folder, unique_location
 from paymart.sources import tables
 from paymart.streaming import landing as landing_stream
 from paymart.streaming import payments as payment_stream
 
 OPERATIONS_COLUMNS = ["date_update", "currency_from", "row_count", "cnt_transactions"]
-STAGED_COLUMNS = ["file_name", "line_no", *[f.name for f in schemas.TRANSACTIONS.fields],
-                  schemas.PART_COLUMN]
 
 
 def daily_operations(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
@@ -46,7 +44,16 @@ def stage_transactions(spark: SparkSession, lines: DataFrame, work_dir: str
     for query in landing_stream.start_staging(lines, staging, quarantine,
                                               f"{work_dir}/checkpoint"):
         query.awaitTermination()
-    return (spark.read.parquet(staging).select(*STAGED_COLUMNS), spark.read.parquet(quarantine))
+    none = spark.createDataFrame([], schemas.LANDING_LINES)
+    return (_stored(landing_stream.staged_rows(none), staging),
+            _stored(landing_stream.quarantined_rows(none), quarantine))
+
+
+def _stored(like: DataFrame, path: str) -> DataFrame:
+    """What a stream of rows such as ``like`` has written, which may be nothing yet."""
+    spark = like.sparkSession
+    return (spark.read.schema(like.schema).parquet(make_folder(spark, path))
+            .select(*like.columns))
 
 
 def stream_daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:

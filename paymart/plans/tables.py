@@ -267,20 +267,25 @@ def mart_versions(spark: SparkSession, wh: Warehouse) -> list[str]:
                   if t.name.startswith(prefix))
 
 
+def drop_old_mart_versions(spark: SparkSession, wh: Warehouse) -> None:
+    """Drop every mart version but the published one. Queries still reading an old version
+    fail, so call this when none run."""
+    current = current_mart_version(spark, wh)
+    for version in mart_versions(spark, wh):
+        if version != current:
+            drop_table(spark, version)
+
+
 def read_mart(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The published mart in its declared column order."""
     return spark.table(mart_view(wh))
 
 
 def replace_mart_day(spark: SparkSession, wh: Warehouse, rows: DataFrame, day: dt.date) -> None:
-    """Replace one day of the published mart in place (its other days untouched)."""
-    version = current_mart_version(spark, wh)
-    if version is None:
+    """Publish a mart in which ``rows`` take the place of day ``day``. The mart is small, so a
+    whole new version is written and readers switch from the old one at once."""
+    if current_mart_version(spark, wh) is None:
         raise ValueError("no mart has been published yet")
-    columns = [c for c in spark.table(version).columns if c != "date_update"]
-    view = _temp_view(schemas.conform(rows, schemas.GLOBAL_METRICS).select(*columns))
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {version} PARTITION (date_update = {day_literal(day)}) "
-                  f"SELECT {', '.join(columns)} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    others = read_mart(spark, wh).where(~F.col("date_update").eqNullSafe(F.lit(day)))
+    publish_mart(spark, wh, others.unionByName(schemas.conform(rows, schemas.GLOBAL_METRICS)),
+                 check_key=False)

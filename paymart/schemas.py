@@ -47,6 +47,21 @@ IMPORT_RUNS = T.StructType([
     T.StructField("finished_at", T.TimestampNTZType()),
 ])
 
+FILE_DELIVERIES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("delivered_at", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
+MART_PUBLISHES = T.StructType([
+    T.StructField("publish_id", T.LongType()),
+    T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("replaced_day", T.DateType()),
+])
+
+MART_PUBLISHED_ROWS = T.StructType([T.StructField("publish_id", T.LongType()),
+                                    *GLOBAL_METRICS.fields])
+
 # Name of the stored day-partition column of staging and core tables.
 PART_COLUMN = "part_date"
 

@@ -37,3 +37,10 @@ def unique_location(spark: SparkSession, label: str) -> str:
 def unique_suffix() -> str:
     """A short random suffix for per-run catalog names."""
     return uuid.uuid4().hex[:10]
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder on the file system its path names, if it does not exist yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path

@@ -317,8 +317,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     candidates = prints.join(groups, ["line_count", "h1", "h2"]).select(
         "file_name", "content_group", "line_count")
     mine = routed.join(candidates, "file_name")
-    first = routed.select(F.col("file_name").alias("content_group"), "line_no",
-                          F.col("line").alias("first_line"))
+    # only the lines of files with a copy are shuffled
+    first = (routed.withColumnRenamed("file_name", "content_group")
+             .join(groups.select("content_group"), "content_group", "left_semi")
+             .select("content_group", "line_no", F.col("line").alias("first_line")))
     mismatches = (mine.join(first, ["content_group", "line_no"], "left")
                   .groupBy("file_name", "content_group", "line_count")
                   .agg(F.count(F.when(~F.col("line").eqNullSafe(F.col("first_line")), 1))

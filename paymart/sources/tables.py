@@ -47,6 +47,23 @@ def import_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.conform(read_table(spark, data_dir, "import_runs"), schemas.IMPORT_RUNS)
 
 
+def file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each landing file arrived and when an import last loaded it."""
+    return schemas.conform(read_table(spark, data_dir, "file_deliveries"),
+                           schemas.FILE_DELIVERIES)
+
+
+def mart_publishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every write of the mart: the whole of it, or one replaced day."""
+    return schemas.conform(read_table(spark, data_dir, "mart_publishes"), schemas.MART_PUBLISHES)
+
+
+def mart_published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rows that each publish wrote."""
+    return schemas.conform(read_table(spark, data_dir, "mart_published_rows"),
+                           schemas.MART_PUBLISHED_ROWS)
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` as a glob matching exactly that name.
 

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paymart import constants, schemas
 from paymart.functions import columns as C
 from paymart.operators import mart
+from paymart.session import make_folder
 
 STATE_KEYS = ["date_update", "currency_from", "operation_id", "account_number_from",
               "completed"]
@@ -96,7 +97,10 @@ class DailyMetricsSink:
          .partitionBy("date_update").parquet(self.result_path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.result_path)
+        """The stored metrics; an empty table if no valid payment has come yet."""
+        none = self.spark.createDataFrame([], schemas.TRANSACTIONS)
+        return (self.spark.read.schema(self.build(batch_state(none)).schema)
+                .parquet(make_folder(self.spark, self.result_path)))
 
 
 def operations_from_state(state: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -11,7 +12,23 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = ["payments", "fx_rates", "landing_files", "mart_snapshot", "import_runs"]
+PROJECT_TABLES = ["payments", "fx_rates", "landing_files", "mart_snapshot", "import_runs",
+                  "file_deliveries", "mart_publishes", "mart_published_rows"]
+
+#: The days that the SQL statements of jobs are written for.
+DAY = dt.date(2025, 4, 10)
+DAY_JOBS = {"stage_transactions_day", "stage_currencies_day", "promote_transactions_day",
+            "promote_currencies_day", "import_day", "daily_import_and_mart",
+            "global_metrics_day_upsert"}
+
+
+def job_days(name: str) -> dict[str, dt.date]:
+    """The day arguments of a job, for comparison with its SQL statement."""
+    if name == "backfill_day_range":
+        return {"first": dt.date(2025, 3, 1), "last": dt.date(2025, 5, 31)}
+    if name == "retire_old_data":
+        return {"cutoff": dt.date(2025, 4, 1)}
+    return {"day": DAY} if name in DAY_JOBS else {}
 
 
 def data_root() -> str:

@@ -159,13 +159,15 @@ def test_clone_keeps_layout_and_truncate_empties(spark, small_dir):
     assert not spark.catalog.tableExists(clone)
 
 
-def test_stage_without_swap_keeps_scratch_only(spark, wh, small_dir):
+def test_scratch_can_be_inspected_before_it_goes_live(spark, wh, small_dir):
     lines = tables.landing_files(spark, small_dir)
-    scratch = daily.stage_day(spark, wh, lines, T.CURRENCIES, DAY, swap_and_drop=False)
-    assert spark.table(scratch).count() == expected_staged(spark, small_dir, T.CURRENCIES,
-                                                           DAY).count()
+    scratch = daily.fill_scratch(spark, wh, lines, T.CURRENCIES, DAY)
+    expected = expected_staged(spark, small_dir, T.CURRENCIES, DAY)
+    assert same_rows(spark.table(scratch), expected)
     assert T.read_partition(spark, wh.table("staging", T.CURRENCIES), DAY).isEmpty()
-    T.drop_table(spark, scratch)
+    daily.put_live(spark, wh, scratch, T.CURRENCIES, DAY)
+    assert same_rows(T.read_partition(spark, wh.table("staging", T.CURRENCIES), DAY), expected)
+    assert not spark.catalog.tableExists(scratch)
 
 
 def test_failed_load_leaves_staging_untouched(spark, wh, small_dir):
@@ -225,19 +227,15 @@ def test_tables_import_independently(spark, wh, small_dir):
     assert T.read_partition(spark, wh.table("core", T.TRANSACTIONS), DAY).isEmpty()
 
 
-def test_bounded_lateness_reads_only_deliveries_that_can_hold_the_day(spark, small_dir):
-    lines = tables.landing_files(spark, small_dir)
-    wh = daily.new_warehouse(spark)
-    daily.stage_day(spark, wh, lines, T.TRANSACTIONS, DAY, max_days_late=3)
-    kept = daily.deliveries_for(lines, DAY, DAY, 3)
-    expected = (landing.load_transactions(kept)
-                .where(F.col("transaction_dt").cast("date") == F.lit(DAY))
-                .drop("file_name", "line_no").withColumn(T.PART, F.lit(DAY)))
-    assert same_rows(T.read_partition(spark, wh.table("staging", T.TRANSACTIONS), DAY), expected)
-    names = {r[0] for r in kept.select("file_name").distinct().collect()}
-    assert names < {r[0] for r in lines.select("file_name").distinct().collect()}
-    days = {r[0] for r in kept.select(landing.delivery_day()).distinct().collect()}
-    assert days <= {None} | {DAY + dt.timedelta(days=i) for i in range(4)}
+def test_promoting_a_day_writes_no_other_day(spark, wh, small_dir, monkeypatch):
+    monkeypatch.setattr(daily, "new_warehouse", lambda _: wh)
+    for run, table in ((daily.promote_transactions_day, T.TRANSACTIONS),
+                       (daily.daily_import_and_mart, T.TRANSACTIONS),
+                       (daily.promote_currencies_day, T.CURRENCIES)):
+        assert run(spark, small_dir, DAY).count() > 0
+        for layer in ("staging", "core"):
+            partitions = spark.sql(f"SHOW PARTITIONS {wh.table(layer, table)}").collect()
+            assert [r[0] for r in partitions] == [f"{T.PART}={DAY}"]
 
 
 def test_rewrite_drops_days_that_disappear(spark, wh, small_dir):

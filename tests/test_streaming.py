@@ -6,8 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from paymart import schemas
 from paymart.operators import mart
 from paymart.plans import streams
+from paymart.session import unique_location
 from paymart.sources import landing, tables
 from paymart.streaming import payments as payment_stream
 from tests.conftest import assert_rows_equal
@@ -122,3 +124,20 @@ def test_stream_mart_across_batches_and_a_restart(spark, small_dir):
     got = streams.schemas.conform(sink.read(), streams.schemas.GLOBAL_METRICS)
     assert_rows_equal([tuple(r) for r in got.collect()],
                       [tuple(r) for r in mart.global_metrics(payments, fx).collect()], rel=1e-12)
+
+
+def test_streams_without_any_good_row_return_empty_tables(spark):
+    """Made-up input: only payments with invalid accounts, and only bad lines."""
+    work = unique_location(spark, "empty-streams")
+    spark.createDataFrame([("x", 0, 2, None, None, "done", "t", 5, None)],
+                          schemas.TRANSACTIONS).write.parquet(f"{work}/payments")
+    got = streams.daily_operations(spark, f"{work}/payments", f"{work}/a")
+    assert got.columns == streams.OPERATIONS_COLUMNS and got.isEmpty()
+    rates = spark.createDataFrame([], schemas.CURRENCIES)
+    got = streams.global_metrics(spark, f"{work}/payments", rates, f"{work}/b")
+    assert got.schema.names == schemas.GLOBAL_METRICS.names and got.isEmpty()
+
+    spark.createDataFrame([("transactions_1.csv", k, "bad") for k in (1, 2)],
+                          schemas.LANDING_LINES).write.parquet(f"{work}/landing_files.parquet")
+    staged = streams.stream_stage_transactions(spark, work)
+    assert staged.columns[:2] == ["file_name", "line_no"] and staged.isEmpty()
