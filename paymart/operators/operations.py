@@ -134,3 +134,25 @@ def overlong_text_values(payments: DataFrame,
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select("column_name", "value", F.length("value").cast("int").alias("length"),
                     "row_count"))
+
+
+def clean_operations(payments: DataFrame) -> DataFrame:
+    """One row per operation, each column filled on its own from the operation's events.
+
+    A column takes its latest usable value, the smallest one if several rows share that time;
+    events without a time come before all others. Country, status and type are compared
+    without outer spaces and in lower case. All columns are found in one aggregation.
+    """
+    texts = {c: F.nullif(F.lower(F.trim(c)), F.lit(""))
+             for c in ("country", "status", "transaction_type")}
+    accounts = {c: F.when(F.col(c) > 0, F.col(c))
+                for c in ("account_number_from", "account_number_to")}
+    columns = ["account_number_from", "account_number_to", "currency_code", "country", "status",
+               "transaction_type", "amount"]
+    rows = payments.where(F.col("operation_id").isNotNull()).withColumns(texts | accounts)
+    age = F.coalesce(-C.epoch_micros("transaction_dt"), F.lit(2 ** 63 - 1))
+    latest = [F.min(F.when(F.col(c).isNotNull(), F.struct(age.alias("age"), F.col(c).alias("value"))))
+              .getField("value").alias(c) for c in columns]
+    return rows.groupBy("operation_id").agg(
+        *latest, F.min("transaction_dt").alias("first_dt"),
+        F.max("transaction_dt").alias("last_dt"))

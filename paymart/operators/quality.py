@@ -39,31 +39,22 @@ def mart_reconcile(fresh: DataFrame, stored: DataFrame, rel: float = 1e-12) -> D
     it differs from the fresh row in a metric (NULL equals NULL; amount_total
     within relative ``rel``); keys whose stored rows all agree are left out.
     """
-    f = fresh.select(*[F.col(k).alias(f"f_{k}") for k in KEYS],
-                     *[F.col(m).alias(f"f_{m}") for m in METRICS], F.lit(True).alias("in_fresh"))
-    s = stored.select(*KEYS, *METRICS)
-    on = None
+    f = fresh.select(*[F.col(c).alias(f"f_{c}") for c in KEYS + METRICS],
+                     F.lit(True).alias("in_fresh"))
+    s = stored.select(*KEYS, *METRICS, F.lit(True).alias("in_stored"))
+    on = F.lit(True)
     for k in KEYS:
-        cond = s[k].eqNullSafe(f[f"f_{k}"])
-        on = cond if on is None else on & cond
+        on = on & s[k].eqNullSafe(f[f"f_{k}"])
     differs = ~_same_amount(F.col("amount_total"), F.col("f_amount_total"), rel)
     for m in METRICS[1:]:
         differs = differs | ~F.col(m).eqNullSafe(F.col(f"f_{m}"))
-    per_key = (s.join(f, on, "left")
-               .groupBy(*KEYS)
-               .agg(F.count(F.lit(1)).alias("stored_rows"),
-                    F.max(F.col("in_fresh").isNotNull()).alias("in_fresh"),
-                    F.max(differs).alias("any_diff")))
-    removed_or_changed = (per_key.where(~F.col("in_fresh") | F.col("any_diff"))
-                          .select(*KEYS,
-                                  F.when(~F.col("in_fresh"), "removed").otherwise("changed")
-                                  .alias("change"),
-                                  "stored_rows"))
-    on_added = None
-    for k in KEYS:
-        cond = f[f"f_{k}"].eqNullSafe(s[k])
-        on_added = cond if on_added is None else on_added & cond
-    added = (f.join(s, on_added, "left_anti")
-             .select(*[F.col(f"f_{k}").alias(k) for k in KEYS],
-                     F.lit("added").alias("change"), F.lit(0).cast("bigint").alias("stored_rows")))
-    return removed_or_changed.unionByName(added)
+    # one full join, so the fresh mart is computed once
+    keys = [F.when(F.col("in_stored"), F.col(k)).otherwise(F.col(f"f_{k}")).alias(k) for k in KEYS]
+    found = (s.join(f, on, "full").select(*keys, "in_stored", "in_fresh", differs.alias("differs"))
+             .groupBy(*KEYS).agg(F.count("in_stored").alias("stored_rows"),
+                                 F.count("in_fresh").alias("fresh_rows"),
+                                 F.max("differs").alias("differs")))
+    change = (F.when(F.col("stored_rows") == 0, "added").when(F.col("fresh_rows") == 0, "removed")
+              .when(F.col("differs"), "changed"))
+    return (found.select(*KEYS, change.alias("change"), "stored_rows")
+            .where(F.col("change").isNotNull()))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paymart.functions import columns as C
 from paymart.operators import mart
+from paymart.operators.operations import clean_operations
 from paymart.plans import tables as T
 from paymart.session import unique_location, unique_suffix
 from paymart.sources import landing
@@ -330,3 +331,9 @@ def relayout_core_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     rewrite_table(spark, sources.payments(spark, data_dir), table, T.TRANSACTIONS)
     return spark.table(table)
 
+
+
+def build_operations_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one clean row per payment operation, in place of the earlier table."""
+    return T.publish_table(spark, new_warehouse(spark), "operations",
+                           clean_operations(sources.payments(spark, data_dir)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.operators import (activity, balances, disputes, graph, history, mart, operations,
-                               quality, rates, risk, sketches)
+                               quality, rates, risk, senders, sketches)
 from paymart.sources import tables
 
 
@@ -216,3 +216,13 @@ def mart_day_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publish and mart key: the metrics then stored, and what the publish changed."""
     return history.mart_history(tables.mart_publishes(spark, data_dir),
                                 tables.mart_published_rows(spark, data_dir))
+
+
+def sender_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of first payment: how many senders pay again in each later week."""
+    return senders.weekly_retention(tables.payments(spark, data_dir))
+
+
+def double_charged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed payments repeated within minutes under another operation id."""
+    return senders.double_charges(tables.payments(spark, data_dir))

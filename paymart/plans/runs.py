@@ -3,7 +3,7 @@ rerunning them in a safe order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from paymart.sources import tables
 
@@ -81,3 +81,35 @@ def rerun_pending(spark: SparkSession, wh, lines: DataFrame, pending: DataFrame)
 def resume_failed_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (date, step) pairs to rerun after a stop, from the stored run log."""
     return pending_steps(tables.import_runs(spark, data_dir))
+
+
+def volume_findings(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Days whose last successful staging loaded nothing, or whose promotion wrote another
+    number of rows than was staged, with the median of the seven days before."""
+    last = (runs.where("state = 'success' AND step IN ('stage', 'promote') "
+                       "AND target_table IN ('transactions', 'currencies')")
+            .groupBy("logical_date", "target_table")
+            .agg(*(F.max(F.when(F.col("step") == s, F.col("run_id"))).alias(s)
+                   for s in ("stage", "promote"))))
+    for step, rows in (("stage", "staged_rows"), ("promote", "promoted_rows")):
+        last = last.join(counts.select(F.col("run_id").alias(step), F.col("row_count").alias(rows)),
+                         step, "left")
+    week = (Window.partitionBy("target_table").orderBy(F.unix_date("logical_date"))
+            .rangeBetween(-7, -1))
+    # at most seven values; median() itself takes no window frame
+    recent = F.sort_array(F.collect_list(F.when(F.col("staged_rows") > 0, F.col("staged_rows")))
+                          .over(week))
+    usual = (F.get("recent", F.expr("(size(recent) - 1) div 2"))
+             + F.get("recent", F.expr("size(recent) div 2"))) / 2
+    finding = F.when(F.col("staged_rows") == 0, "empty").when(
+        F.col("staged_rows") != F.col("promoted_rows"), "mismatch")
+    return (last.withColumn("recent", recent)
+            .select("logical_date", "target_table", finding.alias("finding"), "staged_rows",
+                    "promoted_rows", usual.alias("usual_rows"))
+            .where(F.col("finding").isNotNull()))
+
+
+def import_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imports that loaded nothing or promoted other row counts than were staged."""
+    return volume_findings(tables.import_runs(spark, data_dir),
+                           tables.read_table(spark, data_dir, "import_run_counts"))

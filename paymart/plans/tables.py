@@ -211,6 +211,20 @@ def partition_counts(spark: SparkSession, table: str, days: Iterable[dt.date]) -
             .select(PART, F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
+def publish_table(spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as core's ``name``, in place of all earlier ones, and return them as
+    stored. The new table is complete before the view ``name`` turns to it; the one before it
+    is then dropped."""
+    view, version = f"{wh.core}.{name}", f"{wh.core}.{name}_v{unique_suffix()}"
+    rows.write.saveAsTable(version)
+    old = [f"{wh.core}.{t.name}" for t in spark.catalog.listTables(wh.core)
+           if t.name.startswith(f"{name}_v") and f"{wh.core}.{t.name}" != version]
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {version}")
+    for table in old:
+        drop_table(spark, table)
+    return spark.table(view)
+
+
 # --- the mart -------------------------------------------------------------------------
 
 MART_COLUMNS = [f.name for f in schemas.GLOBAL_METRICS.fields]

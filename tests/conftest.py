@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 PROJECT_TABLES = ["payments", "fx_rates", "landing_files", "mart_snapshot", "import_runs",
-                  "file_deliveries", "mart_publishes", "mart_published_rows"]
+                  "file_deliveries", "mart_publishes", "mart_published_rows",
+                  "import_run_counts"]
 
 #: The days that the SQL statements of jobs are written for.
 DAY = dt.date(2025, 4, 10)
