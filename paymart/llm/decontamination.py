@@ -57,7 +57,7 @@ class ItemIndex:
 
 def _words(column: pa.Array) -> tokens.Words:
     data, offsets = tokens.raw(column)
-    return tokens.words(tokens.FOLD[data], offsets)
+    return tokens.words(tokens.FOLD[data], offsets, wide=True)
 
 
 def _postings(terms: np.ndarray, places: np.ndarray, gains: np.ndarray, size: int) -> Postings:

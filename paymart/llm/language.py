@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from paymart.llm import linear, tokens
+from paymart.llm import linear, sampling, tokens
 
 FEATURES = 1 << 15
 SCALE = 50.0
@@ -94,13 +94,13 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(examples: DataFrame, per_language: int = 1000) -> LanguageModel | None:
-    """Learn from (text, lang). All texts count for document frequencies; weights come from
+    """Learn from (text, lang), with doc_id if at hand. All texts count for document frequencies; weights come from
     at most ``per_language`` texts of each language, chosen by hash. None without examples."""
     examples = examples.where("text IS NOT NULL AND lang IS NOT NULL")
     found, total = _document_frequencies(examples)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (examples.withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select("text", F.col("lang").alias("label"))
+    key = [c for c in ("doc_id", "text") if c in examples.columns]
+    sample = (sampling.sample_each(examples, "lang", key, per_language)
+              .select("text", F.col("lang").alias("label"))
               .repartition(1).sortWithinPartitions(F.xxhash64("text"), "label"))
     weight = SCALE * (1 + np.log((1 + total) / (1 + found)))
     fitted = sample.mapInArrow(_fitter(weight), "languages array<string>, weights binary, "

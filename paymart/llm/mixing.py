@@ -30,8 +30,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 @dataclass
 class Mix:
-    """``documents``: doc_id, source, size, source_size, target and the row's ``place`` among
-    its source's words. ``pieces``: slot, doc_id, source, place, from_word and words, in
+    """``documents``: doc_id, source, size, source_size, the source's exact ``share`` and the
+    whole words of it to take (``target``), and the row's ``place`` among its source's words. ``pieces``: slot, doc_id, source, place, from_word and words, in
     training order by (slot, position)."""
 
     documents: DataFrame
@@ -39,8 +39,8 @@ class Mix:
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (1, 2, 3),
-                   max_repeats: int = 3) -> dict[str | None, int]:
-    """Words to take of each source. Sources by code point, null last, take the weights in
+                   max_repeats: int = 3) -> dict[str | None, float]:
+    """Exact share of words to take of each source. Sources by code point, null last, take the weights in
     turn and share the total size by them. No target exceeds ``max_repeats`` times its
     source's size; what is over goes to the other sources by weight."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
@@ -51,7 +51,7 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (1,
     for k, s in enumerate(open_):
         level = left / share
         if max_repeats * sizes[s] > level * weight[s]:
-            return targets | {t: round(level * weight[t]) for t in open_[k:]}
+            return targets | {t: level * weight[t] for t in open_[k:]}
         targets[s] = max_repeats * sizes[s]
         left, share = left - targets[s], share - weight[s]
     return targets
@@ -101,7 +101,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
     totals = sized.groupBy("source").agg(F.sum("size").alias("n"),
                                          F.count(F.lit(1)).alias("docs")).collect()
     sizes = {r.source: r.n for r in totals}
-    targets = source_targets(sizes, weights, max_repeats)
+    shares = source_targets(sizes, weights, max_repeats)
+    targets = {s: round(share) for s, share in shares.items()}
     names = list(targets)
     upto = np.cumsum([targets[s] for s in names], dtype=float)
     total = int(upto[-1]) if names else 0
@@ -117,9 +118,9 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
 
     docs = {r.source: r.docs for r in totals}
     sources = spark.createDataFrame(
-        [(s, k, sizes[s], targets[s], max(1, turns.get(k, 0)), int(docs[s] ** 0.5) + 1)
+        [(s, k, sizes[s], float(shares[s]), targets[s], max(1, turns.get(k, 0)), int(docs[s] ** 0.5) + 1)
          for k, s in enumerate(names)],
-        "source string, rank int, source_size long, target long, turns long, parts long")
+        "source string, rank int, source_size long, share double, target long, turns long, parts long")
     shuffled = F.xxhash64("id", F.lit(seed))
     placed = _before(
         sized.join(sources.withColumnRenamed("source", "name"),
@@ -150,24 +151,26 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
               .select("slot", "doc_id", "id", "source", "place", F.col("a").alias("position"),
                       (F.col("a") - F.col("start")).alias("from_word"),
                       (F.col("b") - F.col("a")).alias("words"), "size"))
-    return Mix(placed.select("doc_id", "id", "source", "size", "source_size", "target", "place"),
-               pieces)
+    return Mix(placed.select("doc_id", "id", "source", "size", "source_size", "share", "target",
+                             "place"), pieces)
 
 
 def words_taken(mix: Mix) -> DataFrame:
     """Per document, the words the mix takes of it, repeats counted (``taken``)."""
     taken = mix.pieces.groupBy("id", "place").agg(F.sum("words").alias("taken"))
     return (mix.documents.join(taken, ["id", "place"], "left")
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("doc_id", "source", "size", "source_size", "share", "target",
                     F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(F.lit(0))
                     .alias("taken")))
 
 
-def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
+def mixed_texts(documents: DataFrame, mix: Mix, name: str = "doc_id") -> DataFrame:
     """The mix itself: (slot, position, doc_id, source, words, text), to be read in that
-    order. A document cut by the end of a block keeps its white space on both sides."""
-    texts = documents.select(tokens.document_key().alias("id"), "text").dropDuplicates(["id"])
-    pieces = mix.pieces.join(texts, "id")
+    order. A document cut by the end of a block keeps its white space on both sides. Rows are
+    told apart by ``doc_id``; the column ``name`` is what the result calls them."""
+    texts = (documents.select(tokens.document_key().alias("id"), F.col(name).alias("doc_id"), "text")
+             .dropDuplicates(["id"]))
+    pieces = mix.pieces.drop("doc_id").join(texts, "id")
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     tail = F.when(F.col("from_word") + F.col("words") == F.col("size"), F.lit(1)).otherwise(0)
     cut = F.array_join(F.slice(words, (F.col("from_word") + 1).cast("int"),

@@ -16,7 +16,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words a mix of all sources by weight takes."""
     taken = mixing.words_taken(mixing.mix_sources(_table(spark, data_dir, "documents")))
     return taken.select("doc_id", "size", "source_size",
-                        F.col("target").cast("double").alias("target"), "taken", "source")
+                        F.col("share").alias("target"), "taken", "source")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its predicted language; a quarter of the documents is never learnt from."""
     documents = _table(spark, data_dir, "documents")
     learn = language.learnable("doc_id", 4, 2)
-    model = language.fit_languages(documents.where(learn).select("text", "lang"))
+    model = language.fit_languages(documents.where(learn).select("doc_id", "text", "lang"))
     return (language.identify_languages(documents.select("doc_id", "text"), model)
             .select("doc_id", (~learn).alias("held_out"), "lang_pred", "score"))
 
@@ -72,8 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     learn = language.learnable("doc_id", 5, 0)
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    weights = toxicity.fit_toxicity(documents.where(learn).join(labels, "doc_id")
-                                    .select("text", "label"))
+    weights = toxicity.fit_toxicity(documents, labels.where(learn))
     scored = toxicity.score_toxicity(documents, weights)
     return scored.select("doc_id", (~learn).alias("held_out"),
                          F.col("toxicity").alias("score"),

@@ -12,9 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from paymart.llm import linear, tokens
+from paymart.llm import linear, sampling, tokens
 
 BITS = 20
 #: ASCII letters in lower case; other ASCII characters part words.
@@ -50,13 +50,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["label", "features"])
 
 
-def fit_toxicity(examples: DataFrame, per_class: int = 5000) -> np.ndarray:
-    """Learn from (text, label 0 or 1) on at most ``per_class`` texts of each label, chosen
-    by hash. Returns one weight for each feature and the intercept; all 0 without examples."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text"))
-    sample = (examples.where("text IS NOT NULL AND label IN (0, 1)")
-              .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_class)
+def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 5000) -> np.ndarray:
+    """Learn from the texts of ``documents`` (doc_id, text) whose ``labels`` (doc_id, label)
+    are 0 or 1, at most ``per_class`` of each, chosen by hash before any text moves. Null texts
+    teach nothing. Returns one weight for each feature and the intercept; all 0 without
+    examples."""
+    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label")
+    chosen = sampling.sample_each(known, "label", ["doc_id"], per_class)
+    texts = documents.select("doc_id", "text").where("text IS NOT NULL")
+    sample = (texts.join(F.broadcast(chosen), "doc_id")
               .select("text", F.col("label").cast("int").alias("label"))
               .repartition(1).sortWithinPartitions(F.xxhash64("text"), "label"))
     fitted = sample.mapInArrow(_fit, "feature int, weight double").toArrow()
