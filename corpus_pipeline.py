@@ -15,12 +15,14 @@ from paymart.session import unique_location
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised: no letters, or no better guess
-    than chance between the two likeliest."""
-    model = language.fit_languages(docs.select("text", "lang"))
-    found = language.identify_languages(docs.withColumn("_text", F.col("text")), model)
+    than chance between the two likeliest. Null and empty texts go; repeated rows stay."""
+    columns = [c for c in ("doc_id", "text", "lang") if c in docs.columns]
+    model = language.fit_languages(docs.select(*columns))
     if model is None:
         return docs
-    return found.where("lang_pred <> 'und' AND score >= 0.5").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language.identify_languages(rows, model)
+    return found.where("lang_pred <> 'und' AND score >= 0.5").select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -58,8 +60,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' words in training order, sources mixed to their target weights."""
-    return mixing.mixed_texts(docs, mixing.mix_sources(docs))
+    """The documents' words in training order, sources mixed to their target weights.
+    Null and empty texts give none; rows with one id, or without, each count."""
+    rows = docs.withColumnRenamed("doc_id", "_id").withColumn("doc_id",
+                                                              F.monotonically_increasing_id())
+    return mixing.mixed_texts(rows, mixing.mix_sources(rows), "_id")
 
 
 STAGES = [("known_language", known_language), ("unique_lines", unique_lines),
