@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,16 @@ from paymart.operators.graph import component_roots
 
 #: Words in a run, and the number of runs that a line is filed under.
 RUN_WORDS, RUNS = 3, 6
+#: Words of at least this many bytes are rare and weigh more in a fingerprint: otherwise long
+#: lines of one language look alike by their articles and prepositions.
+HEAVY_BYTES, WEIGHT = 5, 1
 #: The bits of a byte as eight counters of one byte.
 _COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 
 
-def line_codes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """SimHash of each range of hashes, counted over stretches of at most 255 words."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+def _bit_counts(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How often each of the 64 bits is set in each range of hashes, over stretches of at most
+    255 of them."""
     parts = (ends - starts + 254) // 255
     first = np.cumsum(parts) - parts
     at = np.repeat(starts - 255 * first, parts) + 255 * np.arange(parts.sum())
@@ -38,8 +41,20 @@ def line_codes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     bits = np.concatenate([_COUNTERS[hashes.view(np.uint8)].reshape(-1, 8),
                            np.zeros((1, 8), np.uint64)])
     sums = np.add.reduceat(bits, cuts, axis=0)[::2].copy().view(np.uint8)
-    ones = np.add.reduceat(sums, first, axis=0, dtype=np.int64)
-    return np.packbits(2 * ones > (ends - starts)[:, None], axis=1).view(np.uint64)[:, 0]
+    return np.add.reduceat(sums, first, axis=0, dtype=np.int64)
+
+
+def line_codes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               heavy: np.ndarray | None = None) -> np.ndarray:
+    """SimHash of each range of hashes. Those marked ``heavy`` count ``WEIGHT`` more times."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    ones, total = _bit_counts(hashes, starts, ends), ends - starts
+    if heavy is not None:
+        more = np.append(0, np.cumsum(heavy))
+        ones += WEIGHT * _bit_counts(np.where(heavy, hashes, np.uint64(0)), starts, ends)
+        total = total + WEIGHT * (more[ends] - more[starts])
+    return np.packbits(2 * ones > total[:, None], axis=1).view(np.uint64)[:, 0]
 
 
 def _runs(words: tokens.Words, spans: tokens.Spans, starts: np.ndarray, ends: np.ndarray
@@ -80,7 +95,8 @@ def _lines(least_words: int, least_bytes: int) -> Callable:
                 [batch.column("id").take(pa.array(rows[start])),
                  pa.array((line[start] - breaks[offsets[rows[start]]]).astype(np.int32)),
                  pa.array(spans.between(start, end).view(np.int64)),
-                 pa.array(line_codes(words.hashes, start, end).view(np.int64)),
+                 pa.array(line_codes(words.hashes, start, end, words.ends - words.starts >= HEAVY_BYTES)
+                          .view(np.int64)),
                  pa.array(line_codes(pairs, start, end).view(np.int64)),
                  _runs(words, spans, start, np.where(end - start >= least_words, end, start))],
                 ["id", "line", "hash", "words", "pairs", "runs"])
@@ -143,8 +159,10 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["cluster", "hash", "words", "pairs", "body"])
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a whole column of the table at a time in the bits of integers."""
+def edit_distance(a: str, b: str, most: int | None = None) -> int:
+    """Levenshtein distance, a whole column of the table at a time in the bits of integers.
+    Once it is sure to exceed ``most``, some value above that is returned."""
+    most = max(len(a), len(b)) if most is None else most
     masks: dict[str, int] = {}
     for i, c in enumerate(a):
         masks[c] = masks.get(c, 0) | 1 << i
@@ -152,11 +170,16 @@ def edit_distance(a: str, b: str) -> int:
     if not a:
         return len(b)
     up, down = full, 0
+    # every further character can lower the distance by one at most
+    bound = most + len(b)
     for c in b:
         same = masks.get(c, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         right, left = down | ~(diagonal | up) & full, up & diagonal
         distance += bool(right & last) - bool(left & last)
+        bound -= 1
+        if distance > bound:
+            return most + 1
         right, left = (right << 1 | 1) & full, left << 1 & full
         up, down = left | ~(diagonal | right) & full, right & diagonal
     return distance
@@ -196,8 +219,14 @@ def alike(a: str, b: str, similarity: float) -> bool:
         return False
     if size - _most_edits(a, b) >= similarity * size:
         return True
-    return (size - len(_triples(a) - _triples(b)) / 3 >= similarity * size
-            and size - edit_distance(a, b) >= similarity * size)
+    if size - len(_triples(a) - _triples(b)) / 3 < similarity * size:
+        return False
+    # what both begin and end with costs no edit
+    start = len(commonprefix([a, b]))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix([a[::-1], b[::-1]]))
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    return size - edit_distance(a, b, int((1 - similarity) * size) + 1) >= similarity * size
 
 
 def _verify(distance: int, similarity: float) -> Callable:

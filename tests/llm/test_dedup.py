@@ -173,3 +173,21 @@ def test_odd_rows_and_empty_tables(corpus, corpus_rows, no_documents):
     for run in (substring_dedup.drop_repeated_passages, byte_dedup.drop_repeated_strings,
                 simhash.near_duplicate_groups, line_dedup.drop_repeated_lines):
         assert run(no_documents).collect() == []
+
+
+def test_lines_with_several_edited_words_are_nearly_all_joined(spark):
+    rng = random.Random(9)
+    lines, edited = [], []
+    for k in range(600):
+        words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(15 + k % 26)]
+        other = list(words)
+        for at in rng.sample(range(len(words)), 1 + k % 4):
+            other[at] = "".join(rng.choices("klmnop", k=5))
+        lines.append(" ".join(words))
+        edited.append(" ".join(other))
+    alike = [i for i, (a, b) in enumerate(zip(lines, edited)) if line_dedup.alike(a, b, 0.8)]
+    df = spark.createDataFrame([*enumerate(lines), *enumerate(edited, len(lines))],
+                               "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert sum(got[i + len(lines)] for i in alike) > 0.97 * len(alike) > 500
+    assert sum(got.values()) == sum(got[i + len(lines)] for i in alike)
