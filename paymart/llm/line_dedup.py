@@ -24,6 +24,8 @@ from paymart.operators.graph import component_roots
 
 #: Words in a run, and the number of runs that a line is filed under.
 RUN_WORDS, RUNS = 3, 6
+#: Up to this many pairs are compared one by one, and at most so many lines at once.
+FEW, TOGETHER = 4, 512
 #: Words of at least this many bytes are rare and weigh more in a fingerprint: otherwise long
 #: lines of one language look alike by their articles and prepositions.
 HEAVY_BYTES, WEIGHT = 5, 1
@@ -185,6 +187,37 @@ def edit_distance(a: str, b: str, most: int | None = None) -> int:
     return distance
 
 
+def edit_distances(text: str, others: list[str]) -> np.ndarray:
+    """Levenshtein distance of ``text`` to each of many lines at once. The lines stand side by
+    side in the bits of the same integers, one free bit between them."""
+    codes = np.frombuffer("\0".join([*others, ""]).encode("utf-32-le"), np.uint32)
+    sizes = np.array([len(o) for o in others])
+    starts = np.cumsum(sizes + 1) - sizes - 1
+
+    def bits(where: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(where, bitorder="little").tobytes(), "little")
+
+    full = bits(codes != 0)
+    heads = np.zeros(len(codes), bool)
+    heads[starts[sizes > 0]] = True
+    first, up, down = bits(heads), full, 0
+    masks = {c: bits(codes == ord(c)) for c in set(text)}
+    for c in text:
+        same = masks[c]
+        diagonal = (((same & up) + up) ^ up) | same | down
+        right, left = down | full & ~(diagonal | up), up & diagonal
+        right, left = (right << 1 | first) & full, left << 1 & full
+        up, down = left | full & ~(diagonal | right), right & diagonal
+
+    def sums(value: int) -> np.ndarray:
+        found = np.frombuffer(value.to_bytes(len(codes) // 8 + 1, "little"), np.uint8)
+        found = np.append(0, np.cumsum(np.unpackbits(found, bitorder="little")))
+        return found[starts + sizes] - found[starts]
+
+    # down the last column, each line's distance follows from the steps up and down
+    return len(text) + sums(up) - sums(down)
+
+
 @lru_cache(1024)
 def _triples(text: str) -> set[str]:
     return {text[i:i + 3] for i in range(len(text) - 2)}
@@ -229,27 +262,40 @@ def alike(a: str, b: str, similarity: float) -> bool:
     return size - edit_distance(a, b, int((1 - similarity) * size) + 1) >= similarity * size
 
 
+def alike_lines(text: str, others: list[str], similarity: float) -> np.ndarray:
+    """Which of many lines are alike to ``text``; see ``alike``."""
+    if len(others) <= FEW:
+        return np.array([alike(text, o, similarity) for o in others], bool)
+    sizes = np.array([len(o) for o in others])
+    longer = np.maximum(sizes, len(text))
+    found = longer - np.abs(sizes - len(text)) >= similarity * longer
+    at = np.flatnonzero(found)
+    for part in np.split(at, range(TOGETHER, len(at), TOGETHER)):
+        if len(part):
+            apart = edit_distances(text, [others[i] for i in part])
+            found[part] = longer[part] - apart >= similarity * longer[part]
+    return found
+
+
 def _verify(distance: int, similarity: float) -> Callable:
     """Per cluster of near fingerprints: links from lines to the first whose text is alike by
-    steps. Lines already joined are not compared again, so a cluster of variants of one
-    line costs about one comparison for each."""
+    steps. A line that is reached leaves the search and is then compared with those still
+    left, so a cluster of variants of one line soon has few to compare."""
 
     def groups(rows: list[tuple[int, int, int, str]]) -> Iterator[tuple[int, int]]:
         codes = np.array([r[1:3] for r in rows], np.int64).view(np.uint64)
-        leader = np.arange(len(rows))
-        for i in range(1, len(rows)):
-            apart = np.bitwise_count(codes[:i] ^ codes[i]).sum(axis=1)
-            # the nearest first: it is the likeliest to be alike and settles its whole group
-            near = np.argsort(apart, kind="stable")[:np.count_nonzero(apart <= distance)]
-            while len(near):
-                j = near[0]
-                if alike(rows[i][3], rows[j][3], similarity):
-                    low, high = sorted((leader[i], leader[j]))
-                    leader[:i + 1][leader[:i + 1] == high] = low
-                    near = near[leader[near] != low]
-                else:
-                    near = near[1:]
-        return ((rows[i][0], rows[k][0]) for i, k in enumerate(leader.tolist()) if i != k)
+        left = np.arange(len(rows))
+        while len(left) > 1:
+            root, left = int(left[0]), left[1:]
+            reached = [root]
+            while reached and len(left):
+                i = reached.pop()
+                apart = np.bitwise_count(codes[left] ^ codes[i]).sum(axis=1)
+                near = left[apart <= distance]
+                near = near[alike_lines(rows[i][3], [rows[k][3] for k in near], similarity)]
+                left = np.setdiff1d(left, near, assume_unique=True)
+                reached += near.tolist()
+                yield from ((rows[k][0], rows[root][0]) for k in near)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:

@@ -110,6 +110,16 @@ def test_edit_distance():
     assert line_dedup.alike("abcdefghij", "abcdefghiX", 0.9)
 
 
+def test_many_edit_distances_at_once():
+    rng = random.Random(2)
+    for _ in range(200):
+        text, *others = ("".join(rng.choices("abé東", k=rng.randint(0, 40))) for _ in range(12))
+        assert line_dedup.edit_distances(text, others).tolist() == [
+            line_dedup.edit_distance(text, o) for o in others]
+        assert line_dedup.alike_lines(text, others, 0.6).tolist() == [
+            line_dedup.alike(text, o, 0.6) for o in others]
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     long = "the quick brown fox jumps over the lazy dog near the old river bank " * 4
     rows = [(1, f"{long}\nshort line\nonly here in this one document"), (2, f"a\n{long.upper()}!"),
