@@ -94,8 +94,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(examples: DataFrame, per_language: int = 1000) -> LanguageModel | None:
-    """Learn from (text, lang), with doc_id if at hand. All texts count for document frequencies; weights come from
-    at most ``per_language`` texts of each language, chosen by hash. None without examples."""
+    """Learn from (text, lang), with doc_id if at hand. All texts count for document
+    frequencies; weights come from at most ``per_language`` texts of each language, chosen by hash. None without examples."""
     examples = examples.where("text IS NOT NULL AND lang IS NOT NULL")
     found, total = _document_frequencies(examples)
     key = [c for c in ("doc_id", "text") if c in examples.columns]

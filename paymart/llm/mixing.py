@@ -31,8 +31,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 @dataclass
 class Mix:
     """``documents``: doc_id, source, size, source_size, the source's exact ``share`` and the
-    whole words of it to take (``target``), and the row's ``place`` among its source's words. ``pieces``: slot, doc_id, source, place, from_word and words, in
-    training order by (slot, position)."""
+    whole words of it to take (``target``), and the row's ``place`` among its source's words.
+    ``pieces``: slot, doc_id, source, place, from_word and words, in training order by
+    (slot, position)."""
 
     documents: DataFrame
     pieces: DataFrame
@@ -118,9 +119,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
 
     docs = {r.source: r.docs for r in totals}
     sources = spark.createDataFrame(
-        [(s, k, sizes[s], float(shares[s]), targets[s], max(1, turns.get(k, 0)), int(docs[s] ** 0.5) + 1)
+        [(s, k, sizes[s], float(shares[s]), targets[s], max(1, turns.get(k, 0)),
+          int(docs[s] ** 0.5) + 1)
          for k, s in enumerate(names)],
-        "source string, rank int, source_size long, share double, target long, turns long, parts long")
+        "source string, rank int, source_size long, share double, target long, turns long, "
+        "parts long")
     shuffled = F.xxhash64("id", F.lit(seed))
     placed = _before(
         sized.join(sources.withColumnRenamed("source", "name"),
@@ -168,8 +171,8 @@ def mixed_texts(documents: DataFrame, mix: Mix, name: str = "doc_id") -> DataFra
     """The mix itself: (slot, position, doc_id, source, words, text), to be read in that
     order. A document cut by the end of a block keeps its white space on both sides. Rows are
     told apart by ``doc_id``; the column ``name`` is what the result calls them."""
-    texts = (documents.select(tokens.document_key().alias("id"), F.col(name).alias("doc_id"), "text")
-             .dropDuplicates(["id"]))
+    texts = documents.select(tokens.document_key().alias("id"), F.col(name).alias("doc_id"),
+                             "text").dropDuplicates(["id"])
     pieces = mix.pieces.drop("doc_id").join(texts, "id")
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     tail = F.when(F.col("from_word") + F.col("words") == F.col("size"), F.lit(1)).otherwise(0)
