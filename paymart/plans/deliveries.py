@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paymart import schemas
 from paymart.functions import columns as C
+from paymart.operators import mart
 from paymart.plans import daily
 from paymart.plans import tables as T
 from paymart.session import unique_suffix
@@ -76,9 +77,12 @@ def delivered(spark: SparkSession, wh: T.Warehouse, table: str) -> DataFrame:
 
 
 def rejected(spark: SparkSession, wh: T.Warehouse, table: str) -> DataFrame:
-    """Quarantine: lines of finished loads that do not parse, with file and line number."""
-    return (_finished(spark, wh, table).where(F.col(T.PART).isNull() & F.col("rejected")
-                                              .isNotNull())
+    """Quarantine: lines of finished loads that do not parse and were not recovered since, with
+    file and line number."""
+    rows = _finished(spark, wh, table)
+    return (rows.where(F.col(T.PART).isNull() & F.col("rejected").isNotNull())
+            .join(rows.where("rejected IS NULL").select("file_name", "line_no"),
+                  ["file_name", "line_no"], "left_anti")
             .select("file_name", "line_no", F.col("rejected").alias("line"), "load_id"))
 
 
@@ -123,10 +127,7 @@ def load_new_files(spark: SparkSession, wh: T.Warehouse, lines: DataFrame) -> st
     Files are known by name: a file with other content needs a name of its own.
     """
     create_store(spark, wh)
-    for table in daily.TABLES:
-        for specs in unfinished_loads(spark, wh, table).values():
-            for spec in specs:
-                spark.sql(f"ALTER TABLE {store(wh, table)} DROP IF EXISTS PARTITION ({spec})")
+    remove_unfinished(spark, wh)
     fresh = new_lines(spark, wh, lines)
     if fresh.isEmpty():
         return None
@@ -142,6 +143,40 @@ def load_new_files(spark: SparkSession, wh: T.Warehouse, lines: DataFrame) -> st
     return load_id
 
 
+def remove_unfinished(spark: SparkSession, wh: T.Warehouse) -> None:
+    """Drop the rows of loads that stopped half-way."""
+    for table in daily.TABLES:
+        for specs in unfinished_loads(spark, wh, table).values():
+            for spec in specs:
+                spark.sql(f"ALTER TABLE {store(wh, table)} DROP IF EXISTS PARTITION ({spec})")
+
+
+def recover_lines(spark: SparkSession, wh: T.Warehouse, lines: DataFrame) -> str:
+    """Add the payments and rates of ``lines`` that their load lost but that can be read, each
+    on its own day, as a load of their own. Returns its id.
+
+    Lines that the store already holds as rows are passed over, so a rerun adds none twice.
+    """
+    remove_unfinished(spark, wh)
+    load_id = f"recovery_{unique_suffix()}"
+    repaired = {T.TRANSACTIONS: landing.repaired_transactions(lines),
+                T.CURRENCIES: landing.repaired_currencies(lines)}
+    for table, rows in repaired.items():
+        held = _finished(spark, wh, table).where("rejected IS NULL").select("file_name", "line_no")
+        _write(rows.join(held, ["file_name", "line_no"], "left_anti")
+               .withColumns({"rejected": F.lit(None).cast("string"),
+                             T.PART: C.day_of(daily.DAY_COLUMN[table])}),
+               store(wh, table), load_id)
+    enter_files(spark, wh, spark.createDataFrame([(None,)], "file_name string"), load_id)
+    return load_id
+
+
+def refresh_mart(spark: SparkSession, wh: T.Warehouse) -> str:
+    """Publish the mart over everything in the store."""
+    return T.publish_mart(spark, wh, mart.global_metrics(delivered(spark, wh, T.TRANSACTIONS),
+                                                         delivered(spark, wh, T.CURRENCIES)))
+
+
 def load_report(spark: SparkSession, wh: T.Warehouse, load_id: str | None) -> DataFrame:
     """Per table and day that a load added rows to: its files and rows, and all rows now."""
     mine: Column = F.col("load_id") == F.lit(load_id or "")
@@ -173,3 +208,14 @@ def import_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     start_with(spark, wh, sources.payments(spark, data_dir), sources.fx_rates(spark, data_dir),
                loaded)
     return load_report(spark, wh, load_new_files(spark, wh, sources.landing_files(spark, data_dir)))
+
+
+def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landing files, add the payments and rates that this load lost but that can be
+    read, and refresh the mart once; returns the recovered payments."""
+    wh, lines = daily.new_warehouse(spark), sources.landing_files(spark, data_dir)
+    load_new_files(spark, wh, lines)
+    load_id = recover_lines(spark, wh, lines)
+    refresh_mart(spark, wh)
+    return (spark.table(store(wh, T.TRANSACTIONS)).where(F.col("load_id") == load_id)
+            .select("file_name", "line_no", *landing.TRANSACTION_COLUMNS))

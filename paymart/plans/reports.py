@@ -226,3 +226,8 @@ def sender_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_charged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed payments repeated within minutes under another operation id."""
     return senders.double_charges(tables.payments(spark, data_dir))
+
+
+def sender_peak_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender, the most money sent within any 24 hours, in currency 420."""
+    return senders.peak_outflow(tables.payments(spark, data_dir), tables.fx_rates(spark, data_dir))

@@ -240,6 +240,51 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
                  F.count_distinct("file_name").alias("files")))
 
 
+# One field behind its comma: quoted up to the next quote, or not beginning with a quote.
+QUOTABLE_FIELD = r',("[^"]*"|(?!")[^,]*)'
+SHORT_TIME = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
+UTC_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})Z\z"
+POINTED_DATE = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z"
+
+
+def _known_time(text: Column) -> Column:
+    text = F.regexp_replace(_cut_to_millis(text), SHORT_TIME, "$3-$2-$1 $4:00")
+    return F.regexp_replace(text, UTC_TIME, "$1 $2")
+
+
+def repaired_transactions(lines: DataFrame) -> DataFrame:
+    """Payments that the load loses but that can be read: rejected lines, and first lines that
+    hold a payment where a header belongs.
+
+    Beside the load's own rules, a field may stand in double quotes, commas included, and the
+    time may be ``dd.MM.yyyy HH:mm`` or ``yyyy-MM-ddTHH:mm:ssZ``, its digits taken as they are.
+    """
+    columns = ["file_name", "line_no", "line"]
+    first = lines.where(routed_to(TRANSACTIONS) & (F.col("line_no") == 1)).select(*columns)
+    lost = first.unionByName(parse_transaction_lines(lines).where(~F.col("good")).select(*columns))
+    text = F.concat(F.lit(","), _clean_line())
+    fields = F.transform(F.regexp_extract_all(text, F.lit(QUOTABLE_FIELD), F.lit(1)),
+                         lambda f: F.regexp_replace(f, r'^"([^"]*)"\z', "$1"))
+    whole = text.rlike(f"^(?:{QUOTABLE_FIELD}){{9}}\\z")
+    times = "|".join([TIMESTAMP_TEXT, SHORT_TIME, UTC_TIME])
+    typed = _typed(lost.where(whole).withColumn("fields", fields),
+                   TRANSACTION_FIELDS | {"transaction_dt": (8, "timestamp_ntz", times, _known_time)},
+                   TRANSACTION_TEXTS, 9)
+    return typed.where(F.col("good")).select("file_name", "line_no", *TRANSACTION_COLUMNS)
+
+
+def repaired_currencies(lines: DataFrame) -> DataFrame:
+    """Rates that the load rejects only because their date is written ``dd.MM.yyyy``."""
+    rejected = parse_currency_lines(lines).where(~F.col("good")).select("file_name", "line_no",
+                                                                        "line")
+    date = (2, "date", POINTED_DATE, lambda t: F.regexp_replace(t, POINTED_DATE, "$3-$2-$1"))
+    typed = _typed(rejected.withColumn("fields", F.split(_clean_line(), ",", -1)),
+                   CURRENCY_FIELDS | {"date_update": date}, {}, 4)
+    return (typed.where(F.col("good"))
+            .withColumn("date_update", F.col("date_update").cast("timestamp_ntz"))
+            .select("file_name", "line_no", *CURRENCY_COLUMNS))
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per routed file: lines, good, bad and blank lines, and the days its good rows cover.
 
