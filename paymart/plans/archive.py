@@ -35,7 +35,8 @@ def archive_before(spark: SparkSession, wh: T.Warehouse, cutoff: dt.date) -> lis
     core, archive = wh.table("core", T.TRANSACTIONS), archive_table(wh)
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {archive}
                   ({schemas.ddl(schemas.TRANSACTIONS)}, {T.PART} DATE, batch STRING)
-                  USING parquet PARTITIONED BY ({T.PART}, batch)""")
+                  USING parquet OPTIONS ('partitionOverwriteMode' = 'dynamic')
+                  PARTITIONED BY ({T.PART}, batch)""")
     old = spark.table(core).where(F.col(T.PART) < F.lit(cutoff))
     wanted = _contents(old, T.PART)
     if not wanted:

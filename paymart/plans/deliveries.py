@@ -39,7 +39,8 @@ def create_store(spark: SparkSession, wh: T.Warehouse) -> None:
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {store(wh, table)}
                       ({schemas.ddl(schema)}, file_name STRING, line_no BIGINT, rejected STRING,
                        {T.PART} DATE, load_id STRING)
-                      USING parquet PARTITIONED BY ({T.PART}, load_id)""")
+                      USING parquet OPTIONS ('partitionOverwriteMode' = 'dynamic')
+                      PARTITIONED BY ({T.PART}, load_id)""")
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {wh.core}.{LEDGER}
                   (file_name STRING, load_id STRING) USING parquet PARTITIONED BY (load_id)""")
 

@@ -15,6 +15,7 @@ from paymart.session import make_folder, unique_location
 from paymart.sources import tables
 from paymart.streaming import landing as landing_stream
 from paymart.streaming import payments as payment_stream
+from paymart.streaming.stuck import OperationsSink
 
 OPERATIONS_COLUMNS = ["date_update", "currency_from", "row_count", "cnt_transactions"]
 
@@ -77,3 +78,13 @@ def stream_stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, _ = stage_transactions(spark, lines,
                                     unique_location(spark, "stream-stage-transactions"))
     return staging
+
+
+def stream_stuck_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations of the payment stream that stopped short of a final status."""
+    work_dir = unique_location(spark, "stream-stuck-operations")
+    sink = OperationsSink(spark, work_dir)
+    payment_stream.run_to_end(
+        payment_stream.payment_stream(spark, tables.stream_path(data_dir, "payments")), sink,
+        f"{work_dir}/checkpoint")
+    return sink.read()

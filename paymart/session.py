@@ -44,3 +44,10 @@ def make_folder(spark: SparkSession, path: str) -> str:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def folder_names(spark: SparkSession, path: str, marker: str) -> list[str]:
+    """Names of the folders in ``path`` that hold a file ``marker``; none if ``path`` is missing."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/{marker}")
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
+    return [f.getPath().getParent().getName() for f in files or []]

@@ -126,7 +126,7 @@ def mart_from_state(fx_rates: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return build
 
 
-def run_to_end(stream: DataFrame, sink: DailyMetricsSink, checkpoint: str) -> StreamingQuery:
+def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop (a scheduled incremental run)."""
     query = (stream.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)

@@ -29,6 +29,8 @@ def job_days(name: str) -> dict[str, dt.date]:
         return {"first": dt.date(2025, 3, 1), "last": dt.date(2025, 5, 31)}
     if name == "retire_old_data":
         return {"cutoff": dt.date(2025, 4, 1)}
+    if name == "erase_account_numbers":
+        return {"accounts": [900000001, 900000002]}
     return {"day": DAY} if name in DAY_JOBS else {}
 
 

@@ -125,3 +125,33 @@ def test_archive_is_checked_and_takes_late_rows(spark, small_dir, monkeypatch):
     archive.archive_before(spark, wh, cutoff)
     spark.catalog.refreshTable(archive.archive_table(wh))
     assert spark.table(archive.archive_table(wh)).count() == old.count() + 3
+
+
+def test_recovered_lines_leave_the_quarantine_and_are_added_once(spark, small_dir):
+    wh, lines = daily.new_warehouse(spark), tables.landing_files(spark, small_dir)
+    # made-up lines: a quoted comma, a quote that ends too early, and a rate with a pointed date
+    more = spark.createDataFrame(
+        [("transactions_q.csv", 1, 'a,1,2,420,"x, y",done,t,5,01.04.2025 10:30'),
+         ("transactions_q.csv", 2, 'b,1,2,420,"x"y,done,t,5,2025-04-01T10:30:00Z'),
+         ("transactions_q.csv", 3, ',1,2,420,"",done,t,5,2025-04-01T10:30:00Z\r'),
+         ("transactions_q.csv", 4, "d,1,2,420,x,done,t,5,31.02.2025 10:30"),
+         ("currencies_q.csv", 2, "430,420,02.04.2025,1.5")], lines.schema)
+    lines = lines.unionByName(more)
+    deliveries.load_new_files(spark, wh, lines)
+    before = _stored(spark, wh)
+    size, bad = before.count(), deliveries.rejected(spark, wh, T.TRANSACTIONS).count()
+    deliveries.recover_lines(spark, wh, lines)
+    added = landing.repaired_transactions(lines)
+    rows = {r.line_no: r for r in added.where("file_name = 'transactions_q.csv'").collect()}
+    assert set(rows) == {1, 3} and rows[1].country == "x, y"
+    assert rows[1].transaction_dt == dt.datetime(2025, 4, 1, 10, 30)
+    assert rows[3].country is None and rows[3].operation_id is None
+    now = _stored(spark, wh)
+    assert now.count() == size + added.count()
+    rejects = deliveries.rejected(spark, wh, T.TRANSACTIONS)
+    assert rejects.count() == bad - added.where("line_no > 1").count()
+    rates = deliveries.delivered(spark, wh, T.CURRENCIES).where("file_name = 'currencies_q.csv'")
+    assert [r.date_update for r in rates.collect()] == [dt.datetime(2025, 4, 2)]
+
+    deliveries.recover_lines(spark, wh, lines)
+    assert _stored(spark, wh).count() == size + added.count()

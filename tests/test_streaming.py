@@ -12,6 +12,7 @@ from paymart.plans import streams
 from paymart.session import unique_location
 from paymart.sources import landing, tables
 from paymart.streaming import payments as payment_stream
+from paymart.streaming import stuck
 from tests.conftest import assert_rows_equal
 
 
@@ -141,3 +142,19 @@ def test_streams_without_any_good_row_return_empty_tables(spark):
                           schemas.LANDING_LINES).write.parquet(f"{work}/landing_files.parquet")
     staged = streams.stream_stage_transactions(spark, work)
     assert staged.columns[:2] == ["file_name", "line_no"] and staged.isEmpty()
+
+
+def test_stuck_operations_over_restarts_merges_and_replays(spark, odd_dir):
+    payments = tables.payments(spark, odd_dir)
+    folder = tempfile.mkdtemp(prefix="paymart-stuck-")
+    _split(spark, payments, f"{folder}/landing", 5)
+    sink = stuck.OperationsSink(spark, f"{folder}/work", merge_every=2)
+    assert sink.read().isEmpty()
+    for parts in ("[01]", "[0-4]"):  # the second run finds three more deliveries
+        payment_stream.run_to_end(
+            payment_stream.payment_stream(spark, f"{folder}/landing/part{parts}", 1), sink,
+            f"{folder}/work/checkpoint")
+    expected = stuck.stuck(stuck.summarise(payments))
+    assert same_rows(sink.read(), expected) and not expected.isEmpty()
+    sink(spark.read.parquet(f"{folder}/landing/part3"), 3)
+    assert same_rows(sink.read(), expected)
