@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from paymart.llm import tokens
+from paymart.session import checkpoint_root
 
 K1, B = 1.2, 0.75
 PART_WORDS = 64
@@ -66,21 +67,49 @@ def _postings(terms: np.ndarray, places: np.ndarray, gains: np.ndarray, size: in
                     gains[order])
 
 
-def build_index(items: pa.Array) -> ItemIndex:
+@dataclass
+class TermCounts:
+    """How many parts of all items there are, their words, and how many parts hold each term."""
+
+    parts: int
+    words: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+
+def _parts(words: tokens.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each word, numbered over all texts, and whether the word begins it."""
+    begins = (np.arange(len(words.hashes)) - words.first[:-1][words.rows]) % PART_WORDS == 0
+    return np.cumsum(begins) - 1, begins
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per term, the parts that hold it; one row without a term has all parts and words."""
+    for batch in tokens.slices(batches, limit=1 << 20):
+        words = _words(batch.column("text"))
+        part, begins = _parts(words)
+        held = np.unique(np.rec.fromarrays([words.hashes, part], names="term,part")).term
+        term, parts = np.unique(held, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None, *term.view(np.int64).tolist()], pa.int64()),
+             pa.array([int(begins.sum()), *parts.tolist()], pa.int64()),
+             pa.array([len(part)] + [0] * len(term), pa.int64())], ["term", "parts", "words"])
+
+
+def build_index(items: pa.Array, counts: TermCounts) -> ItemIndex:
     """Index the texts. A term's gain in a part is its BM25 score as a share of the score
-    that the part's own text would get."""
+    that the part's own text would get. ``counts`` covers all items, indexed here or not."""
     words = _words(items)
-    rows, at = words.rows, np.arange(len(words.hashes))
-    inside = at - words.first[:-1][rows]
-    part = np.cumsum(inside % PART_WORDS == 0) - 1
+    rows = words.rows
+    part, begins = _parts(words)
     vocabulary, term = np.unique(words.hashes, return_inverse=True)
     count = int(part[-1]) + 1 if len(part) else 0
     pair, tf = np.unique(part * max(len(vocabulary), 1) + term, return_counts=True)
     where, term = np.divmod(pair, max(len(vocabulary), 1))
     length = np.bincount(part, minlength=count)
-    df = np.bincount(term, minlength=len(vocabulary))
-    idf = np.log1p((count - df + 0.5) / (df + 0.5))
-    norm = K1 * (1 - B + B * length / max(length.mean() if count else 1, 1))
+    df = counts.holders[np.searchsorted(counts.terms, vocabulary)]
+    idf = np.log1p((counts.parts - df + 0.5) / (df + 0.5))
+    norm = K1 * (1 - B + B * length / max(counts.words / max(counts.parts, 1), 1))
     gain = idf[term] * tf * (K1 + 1) / (tf + norm[where])
     gain /= np.bincount(where, gain, minlength=count)[where]
 
@@ -93,7 +122,7 @@ def build_index(items: pa.Array) -> ItemIndex:
     return ItemIndex(
         vocabulary, _postings(term, where, gain, len(vocabulary)),
         _postings(best // blocks, best % blocks, most, len(vocabulary)),
-        rows[np.flatnonzero(inside % PART_WORDS == 0)],
+        rows[np.flatnonzero(begins)],
         [spans.between(s := np.arange(a, b - w + 1), s + w) if w else np.zeros(0, np.uint64)
          for a, b, w in zip(words.first, words.first[1:], widths)], widths)
 
@@ -156,28 +185,45 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
     overlap, the share of the item's word sequences that the document holds.
 
     Words are compared in lower case without ASCII punctuation, overlap in runs of five
-    words. Null and empty texts match nothing. The index is built from ``SHARD_ITEMS`` items
-    at a time, whatever the size of the benchmark.
+    words. Null and empty texts match nothing. Words weigh by how rare they are among all
+    items; an index in memory holds about ``SHARD_ITEMS`` of them at a time.
     """
     spark = documents.sparkSession
+    checkpoint_root(spark)
     texts = documents.select(tokens.document_key().alias("id"),
                              F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, id long, item_id long, score double, overlap double"
     items = benchmark.where(F.col("text").rlike("[A-Za-z0-9\\x{80}-\\x{10FFFF}]"))
     shards = max(1, -(-items.count() // SHARD_ITEMS))
+    count_schema = "term long, parts long, words long"
+    counted = (items.select("text").mapInArrow(_count_terms, count_schema).groupBy("term")
+               .agg(F.sum("parts").alias("parts"), F.sum("words").alias("words")).checkpoint())
     out = spark.createDataFrame([], schema)
     for shard in range(shards):
-        part = (items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard)
-                .select(F.col("item_id").cast("long").alias("item_id"), "text")
+        mine = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard)
+        part = (mine.select(F.col("item_id").cast("long").alias("item_id"), "text")
                 .toArrow().combine_chunks())
         if part.num_rows:
-            out = out.union(texts.mapInArrow(_matcher(part, threshold, overlap), schema))
+            used = mine.select("text").mapInArrow(_count_terms, count_schema).select(
+                F.col("term").alias("_term")).distinct()
+            counts = counted.join(used, F.col("term").eqNullSafe(F.col("_term")), "left_semi")
+            out = out.union(texts.mapInArrow(
+                _matcher(part, _term_counts(counts.toArrow()), threshold, overlap), schema))
     return out
 
 
-def _matcher(items: pa.Table, threshold: float, overlap: float):
+def _term_counts(rows: pa.Table) -> TermCounts:
+    total = rows.filter(rows["term"].is_null())
+    rows = rows.filter(rows["term"].is_valid())
+    terms = rows["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return TermCounts(total["parts"][0].as_py(), total["words"][0].as_py(), terms[order],
+                      rows["parts"].to_numpy()[order])
+
+
+def _matcher(items: pa.Table, counts: TermCounts, threshold: float, overlap: float):
     names = items["item_id"].to_pylist()
-    index = build_index(pa.concat_arrays(items["text"].chunks))
+    index = build_index(pa.concat_arrays(items["text"].chunks), counts)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, limit=1 << 20):
