@@ -7,9 +7,9 @@ measured by its ordinary documents. Documents at a large Mahalanobis distance go
 
 The estimates start from medians and repeat concentration steps: take the half of the
 documents nearest to the centre, and estimate centre and covariance from that half. The
-usual spread of each rate is added to the covariance, so that small groups and rates that
-are mostly zero do not make a single repeated line an outlier. Everything is built-in expressions; only
-one row of estimates per group outlives a step.
+usual spread of each rate is added to the covariance. It fades as a group grows, down to a
+share that keeps a single repeated line from being an outlier where such lines are rare.
+Everything is built-in expressions; only one row of estimates per group outlives a step.
 """
 
 from __future__ import annotations
@@ -26,7 +26,11 @@ GROUP = ["lang", "source"]
 #: Each rate with its usual spread among ordinary texts, a standard deviation.
 RATES = {"word_length": 0.15, "symbol_share": 0.5, "line_repeats": 0.2, "word_repeats": 0.15}
 PRIOR_ROWS = 20
+#: What is left of the usual variance in a large group.
+LEAST_PRIOR = 0.5
 STEPS = 4
+#: Chi-square quantile for the four rates that one ordinary text in a million exceeds.
+CUTOFF = 33.4
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
@@ -114,18 +118,19 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         same = [near[g].eqNullSafe(half[g]) for g in GROUP]
         dense = near.join(half, same).where("distance <= half").select(near["*"])
         blend = F.col("n") / (F.col("n") + PRIOR_ROWS)
+        left = F.greatest(1 - blend, F.lit(LEAST_PRIOR))
         moments = dense.groupBy(*GROUP).agg(
             F.count(F.lit(1)).alias("n"), *(F.avg(a).alias(f"m_{a}") for a in names),
             *(F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in prior))
         # half of a normal sample nearest to its centre has about 0.45 of the covariance
         estimates = _with_factor(moments.select(
             *GROUP, *(f"m_{a}" for a in names),
-            *((blend * F.col(f"c_{a}_{b}") / 0.45 + v)
+            *((blend * F.col(f"c_{a}_{b}") / 0.45 + left * v)
               .alias(f"c_{a}_{b}") for (a, b), v in prior.items()))).checkpoint()
     return estimates
 
 
-def judge_quality(documents: DataFrame, cutoff: float = 36.0, min_words: int = 50,
+def judge_quality(documents: DataFrame, cutoff: float = CUTOFF, min_words: int = 50,
                   max_repeats: float = 0.5) -> DataFrame:
     """Per document: doc_id, lang, source, its counts, base_failed, distance and kept.
 
