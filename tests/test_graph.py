@@ -110,3 +110,14 @@ def test_components_of_chains_in_any_order_take_few_rounds(spark, caplog):
 def test_components_of_no_edges_are_empty(spark):
     df = spark.createDataFrame([(3, 3)], "src long, dst long")
     assert graph.component_roots(df).collect() == []
+
+
+def test_components_of_a_hub_take_few_rounds_and_keep_a_real_size(spark, caplog):
+    edges = [(1, i) for i in range(2, 2000)] + _chain(range(5000, 5300))
+    df = spark.createDataFrame(edges, "src long, dst long")
+    with caplog.at_level("INFO", logger="paymart.operators.graph"):
+        roots = graph.component_roots(df)
+    assert len(caplog.records) < 8
+    assert roots.select("root").distinct().count() == 2
+    # the planner's estimate is that of the rows, not a product over all rounds
+    assert int(str(roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**6
