@@ -2,9 +2,8 @@
 
 All of them are single aggregations (partial aggregation before the shuffle).
 Distinct counts shuffle on (group, counted value), so a hot account or currency
-does not pile its rows into one task. Windows appear only over already
-aggregated, calendar-sized data, or with a per-group limit pushed below the
-shuffle.
+does not pile its rows into one task. Windows appear only where a group has at
+most one row per calendar day, or with a per-group limit pushed below the shuffle.
 """
 
 from __future__ import annotations
@@ -105,26 +104,32 @@ def rolling_7day_operations(payments: DataFrame, days: int = 7) -> DataFrame:
     """Per currency and day with valid rows: distinct operations over the trailing
     ``days`` days (the day included) and on the day itself.
 
-    Each distinct (currency, operation, day) is spread to the ``days`` window ends
-    it belongs to, then counted distinct per (currency, window end): the work is
-    a fixed multiple of the distinct operations, and no window function holds a
-    whole currency.
+    An operation enters the count on each day it is seen and leaves it ``days`` days
+    later, or when it is seen again before that; a running total of both, over one row
+    per currency and day, gives the trailing count. So each distinct (currency,
+    operation, day) is held once, not once for every window it belongs to.
     """
     rows = (payments.where(C.valid_accounts() & F.col("transaction_dt").isNotNull()
                            & F.col("currency_code").isNotNull())
-            .select("currency_code", C.day_of("transaction_dt").alias("day"), "operation_id"))
-    daily = rows.groupBy("currency_code", "day").agg(
-        F.count_distinct("operation_id").alias("operations_1d"))
-    spread = (rows.where(F.col("operation_id").isNotNull()).distinct()
-              .select("currency_code", "operation_id",
-                      F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1)))
-                      .alias("day")))
-    window = spread.groupBy("currency_code", "day").agg(
-        F.count_distinct("operation_id").alias("operations_7d"))
-    return (daily.join(window, ["currency_code", "day"], "left")
-            .select("currency_code", "day",
-                    F.coalesce("operations_7d", F.lit(0)).alias("operations_7d"),
-                    "operations_1d"))
+            .select("currency_code", C.day_of("transaction_dt").alias("day"), "operation_id")
+            .distinct())
+    again = F.lead("day").over(Window.partitionBy("currency_code", "operation_id").orderBy("day"))
+    known = F.col("operation_id").isNotNull().cast("int")
+    steps = (rows.select("currency_code", "day", known.alias("known"),
+                         F.least(F.date_add("day", days), again).alias("leaves"))
+             .select("currency_code", F.explode(F.array(
+                 F.struct("day", F.col("known").alias("entered"), F.lit(0).alias("left"),
+                          F.lit(True).alias("seen")),
+                 F.struct(F.col("leaves").alias("day"), F.lit(0).alias("entered"),
+                          F.col("known").alias("left"), F.lit(False).alias("seen")))).alias("s"))
+             .groupBy("currency_code", "s.day")
+             .agg(F.sum("s.entered").alias("operations_1d"), F.sum("s.left").alias("left"),
+                  F.max("s.seen").alias("seen")))
+    running = (Window.partitionBy("currency_code").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (steps.withColumn("operations_7d",
+                             F.sum(F.col("operations_1d") - F.col("left")).over(running))
+            .where("seen").select("currency_code", "day", "operations_7d", "operations_1d"))
 
 
 def new_senders_by_day(payments: DataFrame) -> DataFrame:
