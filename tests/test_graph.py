@@ -121,3 +121,18 @@ def test_components_of_a_hub_take_few_rounds_and_keep_a_real_size(spark, caplog)
     assert roots.select("root").distinct().count() == 2
     # the planner's estimate is that of the rows, not a product over all rounds
     assert int(str(roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**6
+
+
+def test_a_pagerank_round_moves_ranks_but_no_edges(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_PART", 1)
+    w = spark.createDataFrame([(1, 2, 3), (1, 3, 1), (2, 3, 2)], "src long, dst long, w long")
+    ranks = spark.createDataFrame([(1, 4, 0.4), (2, 2, 0.2), (3, None, 0.4)],
+                                  "v long, out_w long, rank double")
+    edges = graph.spread_by_sender(w)
+    flow = graph.inflow(edges, ranks)
+    moves = [df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+             for df in (edges, flow)]
+    assert moves[1] - moves[0] == 2  # the ranks and the sums
+    got = {r.v: r.inflow for r in flow.collect()}
+    edges.unpersist()
+    assert abs(got[2] - 0.3) < 1e-12 and abs(got[3] - 0.3) < 1e-12
