@@ -53,16 +53,26 @@ def operation_settlement_time(payments: DataFrame,
 
 def inconsistent_operations(payments: DataFrame) -> DataFrame:
     """Operations whose rows disagree on sender, receiver, currency or amount
-    (NULL counted as one value)."""
-    agg = (payments.where(F.col("operation_id").isNotNull())
-           .groupBy("operation_id")
-           .agg(F.count(F.lit(1)).alias("row_count"),
-                C.null_as_value_count("account_number_from").alias("senders"),
-                C.null_as_value_count("account_number_to").alias("receivers"),
-                C.null_as_value_count("currency_code").alias("currencies"),
-                C.null_as_value_count("amount").alias("amounts")))
-    return agg.where((F.col("senders") > 1) | (F.col("receivers") > 1)
-                     | (F.col("currencies") > 1) | (F.col("amounts") > 1))
+    (NULL counted as one value).
+
+    Least and greatest values, kept in one pass, tell which operations disagree at all;
+    distinct values are then counted over the rows of those operations only.
+    """
+    rows = payments.where(F.col("operation_id").isNotNull()).select(
+        "operation_id", "account_number_from", "account_number_to", "currency_code", "amount")
+    differing = F.lit(False)
+    for name in rows.columns[1:]:
+        some_null = F.count(name).between(1, F.count(F.lit(1)) - 1)
+        differing = differing | some_null | F.coalesce(F.min(name) != F.max(name), F.lit(False))
+    suspects = (rows.groupBy("operation_id").agg(differing.alias("differing"))
+                .where("differing").select("operation_id"))
+    return (rows.join(suspects, "operation_id", "left_semi")
+            .groupBy("operation_id")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 C.null_as_value_count("account_number_from").alias("senders"),
+                 C.null_as_value_count("account_number_to").alias("receivers"),
+                 C.null_as_value_count("currency_code").alias("currencies"),
+                 C.null_as_value_count("amount").alias("amounts")))
 
 
 def status_transitions(payments: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:

@@ -51,3 +51,19 @@ def test_rate_reports_on_an_empty_rate_table(spark):
     assert rates.rate_coverage_gaps(empty).isEmpty()
     assert rates.rate_inverse_check(empty).isEmpty()
     assert rates.rate_cross_check(empty).isEmpty()
+
+
+def test_values_are_counted_only_for_operations_that_disagree(spark):
+    t = dt.datetime(2025, 3, 1)
+
+    def row(op, sender=1, receiver=2, currency=410, amount=5):
+        return (op, sender, receiver, currency and Decimal(currency), "x", "done", "t", amount, t)
+
+    rows = [row("same"), row("same"), row("none", None), row("none", None), row(None, 1), row(None, 2),
+            row("null", None), row("null", 7), row("three", amount=5), row("three", amount=6),
+            row("three", amount=7), row("three", amount=7), row("code", currency=None), row("code")]
+    df = operations.inconsistent_operations(spark.createDataFrame(rows, schemas.TRANSACTIONS))
+    assert {tuple(r) for r in df.collect()} == {
+        ("null", 2, 2, 1, 1, 1), ("three", 4, 1, 1, 1, 3), ("code", 2, 1, 1, 2, 1)}
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("LeftSemi")  # rows are multiplied after the choice
