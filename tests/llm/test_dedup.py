@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from paymart.llm import byte_dedup, line_dedup, simhash, substring_dedup
@@ -120,6 +121,15 @@ def test_many_edit_distances_at_once():
             line_dedup.alike(text, o, 0.6) for o in others]
 
 
+def test_copies_of_a_line_are_neither_sent_nor_compared_again():
+    text = "seven words that stand in every text"
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 500})
+    sent = list(line_dedup._filed(5)(iter([batch, batch])))
+    assert sum(b.num_rows for b in sent) == 5
+    runs = pa.Table.from_batches([*sent, *sent]).sort_by([("run", "ascending"), ("hash", "ascending")])
+    assert sum(b.num_rows for b in line_dedup._near(40)(iter(runs.to_batches()))) == 0
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     long = "the quick brown fox jumps over the lazy dog near the old river bank " * 4
     rows = [(1, f"{long}\nshort line\nonly here in this one document"), (2, f"a\n{long.upper()}!"),
