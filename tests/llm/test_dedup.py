@@ -126,7 +126,7 @@ def test_copies_of_a_line_are_neither_sent_nor_compared_again():
     batch = pa.RecordBatch.from_pydict({"text": [text] * 500})
     sent = list(line_dedup._filed(5)(iter([batch, batch])))
     assert sum(b.num_rows for b in sent) == 5
-    runs = pa.Table.from_batches([*sent, *sent]).sort_by([("run", "ascending"), ("hash", "ascending")])
+    runs = pa.Table.from_batches([*sent, *sent]).sort_by("run")
     assert sum(b.num_rows for b in line_dedup._near(40)(iter(runs.to_batches()))) == 0
 
 
