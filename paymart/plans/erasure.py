@@ -85,6 +85,17 @@ def _new_line(line: str, substitutes: Column) -> Column:
     return F.when(landing.routed_to(landing.CURRENCIES), F.col(line)).otherwise(new)
 
 
+def with_new_values(rows: DataFrame, new: dict[str, Column], parts: list[str]) -> DataFrame:
+    """Stored rows with the columns of ``new`` replaced, in stored order.
+
+    No sort key holds an account number, so each task can write the files it reads again, and
+    a file too large for one task still ends up as consecutive ranges."""
+    order = [c for c in (*T.SORT_KEYS[T.TRANSACTIONS], "file_name", "line_no")
+             if c in rows.columns and c not in parts]
+    return (rows.withColumns(new).select(*rows.columns)
+            .sortWithinPartitions(*parts, *order))
+
+
 def erase_in(spark: SparkSession, table: str, substitutes: dict[int, int]) -> DataFrame:
     """Replace the accounts of ``substitutes`` in one table; rows changed per partition."""
     pairs = F.create_map(*[F.lit(str(n)) for pair in substitutes.items() for n in pair])
@@ -104,10 +115,7 @@ def erase_in(spark: SparkSession, table: str, substitutes: dict[int, int]) -> Da
             values = {r[part] for r in held}
             one = F.col(part).isin([v for v in values if v is not None])
             touched = touched.where(one | F.col(part).isNull() if None in values else one)
-        order = [c for c in (*T.SORT_KEYS[T.TRANSACTIONS], "file_name", "line_no")
-                 if c in rows.columns and c not in parts]
-        (touched.withColumns(new).select(*rows.columns).repartitionByRange(*parts, *order)
-         .sortWithinPartitions(*parts, *order).write.insertInto(table, overwrite=True))
+        with_new_values(touched, new, parts).write.insertInto(table, overwrite=True)
         if not spark.table(table).where(~same).isEmpty():
             raise RuntimeError(f"{table} still holds a listed account number")
     return changed

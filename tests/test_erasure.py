@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
+from paymart import schemas
 from paymart.operators import mart
 from paymart.plans import daily, deliveries, erasure
 from paymart.plans import tables as T
 from paymart.sources import tables
 from tests.test_daily import same_rows
+from tests.test_plans import plan_of
 
 ACCOUNTS = [900000001, 900000002]
 
@@ -46,3 +51,38 @@ def test_erase_everywhere(spark, small_dir):
     assert same_rows(back.select(*payments.columns), payments)
     again = erasure.erase(spark, wh, erasure.draw_substitutes(spark, wh, ACCOUNTS))
     assert all(rows.isEmpty() for rows in again.values())
+
+
+@pytest.fixture
+def core(spark):
+    """A core table with a repeated row, missing accounts and a missing time; all made up."""
+    day = dt.datetime(2025, 4, 10, 12)
+    rows = [("a", ACCOUNTS[0], 5, "new", day), ("a", ACCOUNTS[0], 5, "new", day),
+            ("b", None, ACCOUNTS[1], "done", day), ("c", None, None, None, day),
+            ("d", ACCOUNTS[1], ACCOUNTS[0], "done", None), ("e", 6, 7, "done", None),
+            ("f", 6, 7, "done", day + dt.timedelta(days=1))]
+    payments = spark.createDataFrame(rows, "operation_id string, account_number_from long, "
+                                           "account_number_to long, status string, "
+                                           "transaction_dt timestamp_ntz")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schemas.TRANSACTIONS.fields
+               if f.name not in payments.columns}
+    table = daily.new_warehouse(spark).table("core", T.TRANSACTIONS)
+    daily.rewrite_table(spark, payments.withColumns(missing), table, T.TRANSACTIONS)
+    return table
+
+
+def test_odd_rows(spark, core):
+    one, two = 11, 12  # held by no row
+    before = spark.table(core).replace({ACCOUNTS[0]: one, ACCOUNTS[1]: two},
+                                       subset=erasure.ACCOUNTS).collect()
+    untouched = {f for f in spark.table(core).inputFiles() if "2025-04-11" in f}
+    changed = erasure.erase_in(spark, core, dict(zip(ACCOUNTS, [one, two])))
+    assert {tuple(r) for r in changed.collect()} == {(dt.date(2025, 4, 10), 3), (None, 1)}
+    assert sorted(map(str, spark.table(core).collect())) == sorted(map(str, before))
+    assert untouched and untouched <= set(spark.table(core).inputFiles())
+
+
+def test_stored_days_are_rewritten_in_place(spark, core):
+    new = {"account_number_from": F.lit(1).cast("bigint")}
+    plan = plan_of(erasure.with_new_values(spark.table(core), new, [T.PART]))
+    assert "Exchange" not in plan and "Sort [part_date" in plan
