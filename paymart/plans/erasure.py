@@ -8,8 +8,10 @@ the write commits. After a failure, call :func:`erase` again with the same subst
 
 from __future__ import annotations
 
+import operator
 import random
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -60,6 +62,14 @@ def numbers_in(rows: DataFrame) -> DataFrame:
                                             for f in found])).alias("number"))
 
 
+def may_hold(rows: DataFrame, numbers: Iterable[int]) -> Column:
+    """True for all rows with one of ``numbers``; the scan skips stored blocks without them.
+    Every delivered line may hold one, since its numbers show only when it is split."""
+    if {*TEXTS} & {*rows.columns}:
+        return F.lit(True)
+    return reduce(operator.or_, [F.col(c).isin([*numbers]) for c in ACCOUNTS if c in rows.columns])
+
+
 def draw_substitutes(spark: SparkSession, wh: T.Warehouse, accounts: Iterable[int]
                      ) -> dict[int, int]:
     """A random number for each account, above zero and found nowhere in the warehouse."""
@@ -69,8 +79,9 @@ def draw_substitutes(spark: SparkSession, wh: T.Warehouse, accounts: Iterable[in
     while True:
         drawn = random.SystemRandom().sample(range(10 ** 17, 10 ** 18), len(accounts))
         texts = [str(d) for d in drawn]
-        if all(numbers_in(spark.table(t)).where(F.col("number").isin(texts)).isEmpty()
-               for t in payment_tables(spark, wh)):
+        stored = [spark.table(t) for t in payment_tables(spark, wh)]
+        if all(numbers_in(rows.where(may_hold(rows, drawn))).where(F.col("number").isin(texts))
+               .isEmpty() for rows in stored):
             return dict(zip(accounts, drawn))
 
 
@@ -106,7 +117,8 @@ def erase_in(spark: SparkSession, table: str, substitutes: dict[int, int]) -> Da
     same = F.lit(True)
     for column, value in new.items():
         same &= F.col(column).eqNullSafe(value)
-    changed = rows.where(~same).groupBy(*parts).agg(F.count(F.lit(1)).alias("changed_rows"))
+    listed = may_hold(rows, substitutes) & ~same
+    changed = rows.where(listed).groupBy(*parts).agg(F.count(F.lit(1)).alias("changed_rows"))
     changed = changed.checkpoint()
     held = changed.select(*parts).collect()
     if held:
@@ -116,7 +128,7 @@ def erase_in(spark: SparkSession, table: str, substitutes: dict[int, int]) -> Da
             one = F.col(part).isin([v for v in values if v is not None])
             touched = touched.where(one | F.col(part).isNull() if None in values else one)
         with_new_values(touched, new, parts).write.insertInto(table, overwrite=True)
-        if not spark.table(table).where(~same).isEmpty():
+        if not spark.table(table).where(listed).isEmpty():
             raise RuntimeError(f"{table} still holds a listed account number")
     return changed
 

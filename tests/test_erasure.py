@@ -86,3 +86,11 @@ def test_stored_days_are_rewritten_in_place(spark, core):
     new = {"account_number_from": F.lit(1).cast("bigint")}
     plan = plan_of(erasure.with_new_values(spark.table(core), new, [T.PART]))
     assert "Exchange" not in plan and "Sort [part_date" in plan
+
+
+def test_scan_skips_blocks_without_the_accounts(spark, core):
+    rows = spark.table(core)
+    plan = plan_of(erasure.numbers_in(rows.where(erasure.may_hold(rows, ACCOUNTS))))
+    assert all(f"In({c}, " in plan.split("PushedFilters")[1] for c in erasure.ACCOUNTS)
+    held = rows.where(erasure.may_hold(rows, ACCOUNTS)).groupBy("operation_id").count()
+    assert {tuple(r) for r in held.collect()} == {("a", 2), ("b", 1), ("d", 1)}
