turnover_rollup: count each operation once, then build the levels from sums

Symptom: the rollup spilled to disk on larger tables, because each task held every operation four times, once for each level.
Evidence: on 30 million payments, a fifth of them under one operation id, with a 2 GB heap and 36 shuffle partitions, it spilled 3241 MB and shuffled 2444 MB. The cube copied the payments before it grouped them by operation.
Fix: payments are first reduced to one row per operation, day and currency. An operation then counts only where it first appears within its day, its currency and overall, so the cube needs just the sums per day and currency.
Effect: at 1 GB of input CPU 711 -> 318 s, shuffle 3.34 -> 1.83 GB, spill 3.21 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 3285 -> 1054 s, shuffle 19.99 -> 11.00 GB, spill 19.20 -> 0.00 GB, read 5.06 -> 5.06 GB, longest task 56 -> 11 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 718 -> 324 s, shuffle 3.33 -> 1.83 GB, spill 3.21 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 738 -> 403 MB.

@@ -3,12 +3,13 @@
 All of them are single aggregations (partial aggregation before the shuffle).
 Distinct counts shuffle on (group, counted value), so a hot account or currency
 does not pile its rows into one task. Windows appear only where a group has at
-most one row per calendar day, or with a per-group limit pushed below the shuffle.
+most one row per calendar day and currency, or with a per-group limit pushed below
+the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from paymart import constants
 from paymart.functions import columns as C
@@ -80,7 +81,11 @@ TURNOVER_LEVELS = {0: "day_currency", 1: "day", 2: "currency", 3: "total"}
 
 def turnover_rollup(payments: DataFrame) -> DataFrame:
     """Unconverted absolute turnover, distinct operations and rows of valid rows by
-    (day, currency), by currency, by day and in total, in one CUBE aggregation.
+    (day, currency), by currency, by day and in total.
+
+    An operation counts where it first appears within its day, its currency and overall.
+    These counts add up, so the CUBE runs over one row per day and currency, and each
+    distinct (operation, day, currency) is held once, not once for every level.
 
     The level comes from grouping_id(), so a NULL currency is a real group and is
     never confused with a rolled-up one.
@@ -88,16 +93,31 @@ def turnover_rollup(payments: DataFrame) -> DataFrame:
     valid = (payments.where(C.valid_accounts() & F.col("transaction_dt").isNotNull())
              .select(C.day_of("transaction_dt").alias("date_update"), "currency_code",
                      "operation_id", "amount"))
-    level = F.grouping_id("date_update", "currency_code")
-    cube = valid.cube("date_update", "currency_code").agg(
-        level.alias("gid"),
-        F.sum(C.abs_amount("amount")).alias("amount_abs_sum"),
-        F.count_distinct("operation_id").alias("operations"),
-        F.count(F.lit(1)).alias("row_count"))
+    seen = (valid.groupBy("operation_id", "date_update", "currency_code")
+            .agg(F.sum(C.abs_amount("amount")).alias("amount_abs_sum"),
+                 F.count(F.lit(1)).alias("row_count")))
+
+    def first_in(*group: str) -> Column:
+        rest = [c for c in ("date_update", "currency_code") if c not in group]
+        place = F.row_number().over(Window.partitionBy("operation_id", *group).orderBy(*rest))
+        return F.col("operation_id").isNotNull() & (place == 1)
+
+    counted = {0: F.col("operation_id").isNotNull(), 1: first_in("date_update"),
+               2: first_in("currency_code"), 3: first_in()}
+    groups = (seen.select("*", *[c.alias(TURNOVER_LEVELS[k]) for k, c in counted.items()])
+              .groupBy("date_update", "currency_code")
+              .agg(F.sum("amount_abs_sum").alias("amount_abs_sum"),
+                   F.sum("row_count").alias("row_count"),
+                   *[F.count_if(name).alias(name) for name in TURNOVER_LEVELS.values()]))
+    cube = groups.cube("date_update", "currency_code").agg(
+        F.grouping_id("date_update", "currency_code").alias("gid"),
+        F.sum("amount_abs_sum").alias("amount_abs_sum"), F.sum("row_count").alias("row_count"),
+        F.create_map(*[x for k, v in TURNOVER_LEVELS.items() for x in (F.lit(k), F.sum(v))])
+        .alias("operations"))
     label = F.create_map(*[x for k, v in TURNOVER_LEVELS.items() for x in (F.lit(k), F.lit(v))])
     return cube.select(label[F.col("gid")].alias("level"), "date_update", "currency_code",
                        F.col("amount_abs_sum").cast("bigint").alias("amount_abs_sum"),
-                       "operations", "row_count")
+                       F.col("operations")[F.col("gid")].alias("operations"), "row_count")
 
 
 def rolling_7day_operations(payments: DataFrame, days: int = 7) -> DataFrame:
